@@ -66,6 +66,11 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_sql(spark, medium, name):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_job_matches_sql(spark, scale, name):
+    import os
+    medium = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not os.path.isdir(medium):
+        pytest.skip(f"no {scale} tables")
     sql, ordered = CASES[name]
     assert_same_rows(getattr(jobs, name)(spark, medium), medium, sql, ordered=ordered)

@@ -44,3 +44,17 @@ def round_half_away(c, digits: int) -> Column:
 def percent(part, whole, digits: int) -> Column:
     """100 * part / whole rounded half away from zero; NULL when whole is zero."""
     return round_half_away(F.try_divide(col_of(part) * F.lit(100.0), col_of(whole)), digits)
+
+
+def exact_mean(c, digits: int) -> Column:
+    """Mean rounded to ``digits`` decimals, halves away from zero, summed exactly.
+
+    Values are summed as decimals, so the result does not depend on the order in which
+    partitions are added up and a mean lying exactly on a half rounds the same every time.
+    """
+    return F.round(F.avg(col_of(c).cast("decimal(38,9)")), digits).cast("double")
+
+
+def exact_ratio_mean(total, count, digits: int) -> Column:
+    """``total / count`` of exactly summed decimals, rounded half away from zero."""
+    return F.round(F.try_divide(col_of(total), col_of(count)), digits).cast("double")

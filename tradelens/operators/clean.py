@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tradelens import defaults as D
 from tradelens.functions.bands import left_closed_band, lookup, right_closed_band
-from tradelens.functions.numbers import coerce_number, parse_price, percent, round_half_away
+from tradelens.functions.numbers import coerce_number, exact_mean, parse_price, percent, round_half_away
 from tradelens.functions.text import col_of, fill_and_strip
 from tradelens.schemas import CLEAN_LISTING
 
@@ -166,12 +166,12 @@ def transform_metrics(raw: DataFrame, clean: DataFrame) -> DataFrame:
     after = clean.agg(
         F.count(F.lit(1)).alias("rows_out"),
         F.count("price").alias("_priced"),
-        F.avg("quality_score").alias("_quality"),
+        exact_mean("quality_score", 1).alias("avg_quality"),
     )
     return before.crossJoin(after).select(
         "rows_in",
         (F.col("rows_in") - F.col("rows_out")).alias("duplicates_removed"),
         "rows_out",
         percent("_priced", "rows_out", 1).alias("priced_pct"),
-        round_half_away("_quality", 1).alias("avg_quality"),
+        "avg_quality",
     )

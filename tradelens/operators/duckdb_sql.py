@@ -43,6 +43,14 @@ def _r(x, d):
     return f"(round(({x}) * {10 ** d}.0) / {10 ** d}.0)"
 
 
+def _m(x, d):
+    """Mean of ``x`` rounded half away from zero to ``d`` decimals, in exact integer arithmetic."""
+    total = f"sum(CAST(CAST({x} AS DECIMAL(38, 9)) * 1000000000 AS HUGEINT))"
+    n = f"count({x})"
+    q = f"sign({total}) * ((2 * abs({total}) * {10 ** d} + {n} * 1000000000) // (2 * {n} * 1000000000))"
+    return f"(CASE WHEN {n} > 0 THEN CAST({q} AS DOUBLE) / {10 ** d}.0 END)"
+
+
 def _case_map(x, mapping, default):
     whens = " ".join(f"WHEN {x} = '{k}' THEN '{v}'" for k, v in mapping.items())
     return f"(CASE {whens} ELSE {default} END)"
@@ -221,7 +229,7 @@ CONVERT_PRICES = f"SELECT seq, price_usd, price_eur FROM ({ENRICH_LISTINGS})"
 TRANSFORM_METRICS = _with_clean(f"""
 SELECT (SELECT count(*) FROM listings_raw) AS rows_in,
   (SELECT count(*) FROM listings_raw) - count(*) AS duplicates_removed, count(*) AS rows_out,
-  {_r('100.0 * count(price) / count(*)', 1)} AS priced_pct, {_r('avg(quality_score)', 1)} AS avg_quality
+  {_r('100.0 * count(price) / count(*)', 1)} AS priced_pct, {_m('quality_score', 1)} AS avg_quality
 FROM clean""")
 
 DATASET_OVERVIEW = _with_clean("""
@@ -240,18 +248,18 @@ MISSING_VALUES = _with_clean(
         for c in _PROFILED) + ") WHERE missing_pct > 0 ORDER BY missing_pct DESC, column_name")
 
 PRICE_STATISTICS = _with_clean(f"""
-SELECT count(price) AS count, {_r('avg(price)', 2)} AS mean, {_r('stddev_samp(price)', 2)} AS std,
+SELECT count(price) AS count, {_m('price', 2)} AS mean, {_r('stddev_samp(price)', 2)} AS std,
   {_r('min(price)', 2)} AS min, {_r('quantile_cont(price, 0.1)', 2)} AS p10, {_r('quantile_cont(price, 0.25)', 2)} AS p25,
   {_r('quantile_cont(price, 0.5)', 2)} AS p50, {_r('quantile_cont(price, 0.75)', 2)} AS p75,
   {_r('quantile_cont(price, 0.9)', 2)} AS p90, {_r('max(price)', 2)} AS max FROM clean""")
 
 PRICE_BY_CATEGORY = _with_clean(f"""
-SELECT category_label, count(price) AS price_count, {_r('avg(price)', 2)} AS mean_price,
+SELECT category_label, count(price) AS price_count, {_m('price', 2)} AS mean_price,
   {_r('median(price)', 2)} AS median_price, {_r('min(price)', 2)} AS min_price, {_r('max(price)', 2)} AS max_price
 FROM clean WHERE category_label IS NOT NULL GROUP BY category_label""")
 
 USD_BY_CATEGORY = _with_clean(f"""
-SELECT category_label, {_r('avg(price_usd)', 4)} AS mean_usd, {_r('median(price_usd)', 4)} AS median_usd
+SELECT category_label, {_m('price_usd', 4)} AS mean_usd, {_r('median(price_usd)', 4)} AS median_usd
 FROM clean WHERE category_label IS NOT NULL GROUP BY category_label""")
 
 KEYWORD_SAMPLE = _with_clean("""
@@ -273,14 +281,14 @@ SELECT word FROM (SELECT unnest(string_split(regexp_replace(lower(title), '[^a-z
 TITLE_KEYWORDS = _with_clean(f"SELECT word, count(*) AS n FROM ({_TITLE_WORDS}) GROUP BY word ORDER BY n DESC, word LIMIT 30")
 
 QUALITY_STATISTICS = _with_clean(f"""
-SELECT count(quality_score) AS count, {_r('avg(quality_score)', 1)} AS mean, {_r('stddev_samp(quality_score)', 1)} AS std,
+SELECT count(quality_score) AS count, {_m('quality_score', 1)} AS mean, {_r('stddev_samp(quality_score)', 1)} AS std,
   {_r('min(quality_score)', 1)} AS min, {_r('quantile_cont(quality_score, 0.25)', 1)} AS p25,
   {_r('quantile_cont(quality_score, 0.5)', 1)} AS p50, {_r('quantile_cont(quality_score, 0.75)', 1)} AS p75,
   {_r('max(quality_score)', 1)} AS max, count(*) FILTER (WHERE price_anomaly) AS anomalies FROM clean""")
 
 BATCH_SUMMARY = _with_clean(f"""
 SELECT count(*) AS n_records, count(DISTINCT category_label) AS n_categories, count(DISTINCT supplier) AS n_suppliers,
-  {_r('100.0 * count(price) / count(*)', 1)} AS price_coverage_pct, {_r('avg(quality_score)', 1)} AS avg_quality_score,
+  {_r('100.0 * count(price) / count(*)', 1)} AS price_coverage_pct, {_m('quality_score', 1)} AS avg_quality_score,
   true AS api_enriched FROM clean""")
 
 CATEGORY_DISTRIBUTION = _with_clean("""
@@ -321,11 +329,11 @@ SELECT category_label, bin, lo, hi, n FROM hist"""
 
 RATING_HISTOGRAM = f"""WITH clean AS ({CLEAN_LISTINGS}),
 {_histogram('rating', 20, 'rating IS NOT NULL', [])}
-SELECT bin, lo, hi, n, (SELECT {_r('avg(rating)', 2)} FROM clean) AS mean_rating FROM hist"""
+SELECT bin, lo, hi, n, (SELECT {_m('rating', 2)} FROM clean) AS mean_rating FROM hist"""
 
 QUALITY_HISTOGRAM = f"""WITH clean AS ({CLEAN_LISTINGS}),
 {_histogram('quality_score', 20, 'quality_score IS NOT NULL', [])}
-SELECT bin, lo, hi, n, (SELECT {_r('avg(quality_score)', 1)} FROM clean) AS mean_quality FROM hist"""
+SELECT bin, lo, hi, n, (SELECT {_m('quality_score', 1)} FROM clean) AS mean_quality FROM hist"""
 
 PRICE_BUCKET_CROSSTAB = _with_clean("""
 SELECT category_label,
@@ -430,23 +438,23 @@ def _on_products(body):
 
 
 CATEGORY_SUMMARY = _on_products(f"""
-SELECT category_label, count(*) AS total_listings, count(price) AS priced_listings, {_r('avg(price)', 2)} AS avg_price_inr,
+SELECT category_label, count(*) AS total_listings, count(price) AS priced_listings, {_m('price', 2)} AS avg_price_inr,
   {_r('median(price)', 2)} AS median_price_inr, {_r('min(price)', 2)} AS min_price_inr, {_r('max(price)', 2)} AS max_price_inr,
-  {_r('avg(quality_score)', 1)} AS avg_quality_score FROM products GROUP BY category_label""")
+  {_m('quality_score', 1)} AS avg_quality_score FROM products GROUP BY category_label""")
 
 REGION_SUMMARY = _on_products(f"""
 SELECT region, count(DISTINCT supplier_id) AS unique_suppliers, count(*) AS total_listings,
-  {_r('avg(price)', 2)} AS avg_price_inr, {_r('avg(quality_score)', 1)} AS avg_quality
+  {_m('price', 2)} AS avg_price_inr, {_m('quality_score', 1)} AS avg_quality
 FROM products GROUP BY region ORDER BY total_listings DESC, region NULLS LAST""")
 
 CATEGORY_REGION_USD = _on_products(f"""
-SELECT category_label, region, count(*) AS listings, {_r('avg(price_usd)', 2)} AS avg_usd
+SELECT category_label, region, count(*) AS listings, {_m('price_usd', 2)} AS avg_usd
 FROM products WHERE price IS NOT NULL GROUP BY category_label, region
 ORDER BY listings DESC, category_label NULLS LAST, region NULLS LAST""")
 
 TOP_SUPPLIERS = f"""WITH products AS ({UPSERT_PRODUCTS}), suppliers AS ({UPSERT_SUPPLIERS})
 SELECT s.name, s.city, s.state, s.rating, s.response_rate_pct, s.years_in_business, count(*) AS listing_count,
-  {_r('avg(p.price)', 2)} AS avg_price
+  {_m('p.price', 2)} AS avg_price
 FROM products p JOIN suppliers s ON p.supplier_id = s.supplier_id
 GROUP BY s.name, s.city, s.state, s.rating, s.response_rate_pct, s.years_in_business
 ORDER BY listing_count DESC, s.name, min(s.supplier_id) LIMIT 10"""

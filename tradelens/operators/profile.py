@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens import defaults as D
-from tradelens.functions.numbers import percent, round_half_away
+from tradelens.functions.numbers import exact_mean, percent, round_half_away
 from tradelens.functions.stats import exact_median, exact_percentiles
 from tradelens.schemas import PROFILED_COLUMNS
 
@@ -50,7 +50,7 @@ def price_statistics(clean: DataFrame) -> DataFrame:
     qs = [0.1, 0.25, 0.5, 0.75, 0.9]
     stats = clean.agg(
         F.count("price").alias("count"),
-        F.avg("price").alias("mean"),
+        exact_mean("price", 2).alias("mean"),
         F.stddev_samp("price").alias("std"),
         F.min("price").alias("min"),
         exact_percentiles("price", qs).alias("__p"),
@@ -58,8 +58,8 @@ def price_statistics(clean: DataFrame) -> DataFrame:
     )
     names = ["p10", "p25", "p50", "p75", "p90"]
     return stats.select(
-        "count",
-        *[round_half_away(c, 2).alias(c) for c in ("mean", "std", "min")],
+        "count", "mean",
+        *[round_half_away(c, 2).alias(c) for c in ("std", "min")],
         *[round_half_away(F.col("__p")[i], 2).alias(n) for i, n in enumerate(names)],
         round_half_away("max", 2).alias("max"),
     )
@@ -73,7 +73,7 @@ def price_by_category(clean: DataFrame) -> DataFrame:
     """Per label: non-NULL price count, mean, median, min and max, 2 dp."""
     return labelled(clean).groupBy("category_label").agg(
         F.count("price").alias("price_count"),
-        round_half_away(F.avg("price"), 2).alias("mean_price"),
+        exact_mean("price", 2).alias("mean_price"),
         round_half_away(exact_median("price"), 2).alias("median_price"),
         round_half_away(F.min("price"), 2).alias("min_price"),
         round_half_away(F.max("price"), 2).alias("max_price"),
@@ -83,7 +83,7 @@ def price_by_category(clean: DataFrame) -> DataFrame:
 def usd_by_category(clean: DataFrame) -> DataFrame:
     """Per label: mean and median USD price, 4 dp."""
     return labelled(clean).groupBy("category_label").agg(
-        round_half_away(F.avg("price_usd"), 4).alias("mean_usd"),
+        exact_mean("price_usd", 4).alias("mean_usd"),
         round_half_away(exact_median("price_usd"), 4).alias("median_usd"),
     )
 
@@ -141,7 +141,7 @@ def quality_statistics(clean: DataFrame) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of quality_score (1 dp), and anomalies."""
     stats = clean.agg(
         F.count("quality_score").alias("count"),
-        F.avg("quality_score").alias("mean"),
+        exact_mean("quality_score", 1).alias("mean"),
         F.stddev_samp("quality_score").alias("std"),
         F.min("quality_score").alias("min"),
         exact_percentiles("quality_score", [0.25, 0.5, 0.75]).alias("__p"),
@@ -149,8 +149,8 @@ def quality_statistics(clean: DataFrame) -> DataFrame:
         F.count_if(F.col("price_anomaly")).alias("anomalies"),
     )
     return stats.select(
-        "count",
-        *[round_half_away(c, 1).alias(c) for c in ("mean", "std", "min")],
+        "count", "mean",
+        *[round_half_away(c, 1).alias(c) for c in ("std", "min")],
         *[round_half_away(F.col("__p")[i], 1).alias(n) for i, n in enumerate(["p25", "p50", "p75"])],
         round_half_away("max", 1).alias("max"),
         "anomalies",
@@ -165,11 +165,11 @@ def batch_summary(clean: DataFrame) -> DataFrame:
         F.countDistinct("category_label").alias("n_categories"),
         F.countDistinct("supplier").alias("n_suppliers"),
         F.count("price").alias("__priced"),
-        F.avg("quality_score").alias("__quality"),
+        exact_mean("quality_score", 1).alias("avg_quality_score"),
     ).select(
         "n_records", "n_categories", "n_suppliers",
         percent("__priced", "n_records", 1).alias("price_coverage_pct"),
-        round_half_away("__quality", 1).alias("avg_quality_score"),
+        "avg_quality_score",
         F.lit(enriched).alias("api_enriched"),
     )
 

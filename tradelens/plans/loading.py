@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tradelens import defaults as D
 from tradelens.functions.ids import hash_id
-from tradelens.functions.numbers import percent, round_half_away
+from tradelens.functions.numbers import exact_mean, percent
 from tradelens.operators.clean import enrich_then_clean
 from tradelens.operators.warehouse import (
     PRODUCT_COLUMNS,
@@ -149,14 +149,14 @@ def batch_metrics(raw: DataFrame, clean: DataFrame) -> DataFrame:
     out = clean.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows_out"),
         F.count("price").alias("__priced"),
-        F.avg("quality_score").alias("__quality"),
+        exact_mean("quality_score", 1).alias("avg_quality"),
     )
     return rows_in.join(out, "batch_id", "left").select(
         "batch_id", "rows_in",
         (F.col("rows_in") - F.coalesce("rows_out", F.lit(0))).alias("duplicates_removed"),
         F.coalesce("rows_out", F.lit(0)).cast("long").alias("rows_out"),
         percent("__priced", "rows_out", 1).alias("priced_pct"),
-        round_half_away("__quality", 1).alias("avg_quality"),
+        "avg_quality",
     )
 
 

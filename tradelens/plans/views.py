@@ -8,7 +8,7 @@ their own questions in Spark SQL.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions.numbers import round_half_away
+from tradelens.functions.numbers import exact_mean, exact_ratio_mean, round_half_away
 from tradelens.functions.stats import exact_median
 
 
@@ -18,11 +18,11 @@ def category_summary(products: DataFrame) -> DataFrame:
     return products.groupBy("category_label").agg(
         F.count(F.lit(1)).alias("total_listings"),
         F.count("price").alias("priced_listings"),
-        round_half_away(F.avg("price"), 2).alias("avg_price_inr"),
+        exact_mean("price", 2).alias("avg_price_inr"),
         round_half_away(exact_median("price"), 2).alias("median_price_inr"),
         round_half_away(F.min("price"), 2).alias("min_price_inr"),
         round_half_away(F.max("price"), 2).alias("max_price_inr"),
-        round_half_away(F.avg("quality_score"), 1).alias("avg_quality_score"),
+        exact_mean("quality_score", 1).alias("avg_quality_score"),
     )
 
 
@@ -33,8 +33,8 @@ def region_summary(products: DataFrame) -> DataFrame:
         products.groupBy("region").agg(
             F.countDistinct("supplier_id").alias("unique_suppliers"),
             F.count(F.lit(1)).alias("total_listings"),
-            round_half_away(F.avg("price"), 2).alias("avg_price_inr"),
-            round_half_away(F.avg("quality_score"), 1).alias("avg_quality"),
+            exact_mean("price", 2).alias("avg_price_inr"),
+            exact_mean("quality_score", 1).alias("avg_quality"),
         )
         .orderBy(F.desc("total_listings"), F.asc_nulls_last("region"))
     )
@@ -51,13 +51,13 @@ def top_suppliers(products: DataFrame, suppliers: DataFrame, n: int = 10) -> Dat
     """
     per_supplier = products.groupBy("supplier_id").agg(
         F.count(F.lit(1)).alias("__n"),
-        F.sum("price").alias("__sum"),
+        F.sum(F.col("price").cast("decimal(38,9)")).alias("__sum"),
         F.count("price").alias("__priced"),
     )
     joined = per_supplier.join(suppliers.select("supplier_id", *SUPPLIER_PROFILE), "supplier_id")
     grouped = joined.groupBy(*SUPPLIER_PROFILE).agg(
         F.sum("__n").alias("listing_count"),
-        round_half_away(F.try_divide(F.sum("__sum"), F.sum("__priced")), 2).alias("avg_price"),
+        exact_ratio_mean(F.sum("__sum"), F.sum("__priced"), 2).alias("avg_price"),
         F.min("supplier_id").alias("__id"),
     )
     return (
@@ -73,7 +73,7 @@ def category_region_usd(products: DataFrame) -> DataFrame:
         products.where(F.col("price").isNotNull())
         .groupBy("category_label", "region")
         .agg(F.count(F.lit(1)).alias("listings"),
-             round_half_away(F.avg("price_usd"), 2).alias("avg_usd"))
+             exact_mean("price_usd", 2).alias("avg_usd"))
         .orderBy(F.desc("listings"), F.asc_nulls_last("category_label"), F.asc_nulls_last("region"))
     )
 
