@@ -93,11 +93,12 @@ def valid_products(clean: DataFrame) -> Column:
     return F.col("id").isNotNull() & F.col("title").isNotNull()
 
 
-def build_product_fact(clean: DataFrame, load_time) -> DataFrame:
+def build_product_fact(clean: DataFrame, load_time, keep=()) -> DataFrame:
     """Product fact rows from clean listings with non-NULL id and title.
 
     Adds the hashed supplier key (a NULL supplier hashes as "None"), a typed listed_date and
-    ingested_at = ``load_time`` (a datetime, ISO string or column).
+    ingested_at = ``load_time`` (a datetime, ISO string or column). ``keep`` names extra input
+    columns to carry along.
     """
     return clean.where(valid_products(clean)).select(*[
         hash_id("supplier").alias(c) if c == "supplier_id"
@@ -105,7 +106,7 @@ def build_product_fact(clean: DataFrame, load_time) -> DataFrame:
         else _timestamp(load_time).alias(c) if c == "ingested_at"
         else F.col(c)
         for c in PRODUCT_COLUMNS
-    ])
+    ], *keep)
 
 
 def upsert_products(stored: DataFrame, new: DataFrame) -> DataFrame:

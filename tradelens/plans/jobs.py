@@ -305,3 +305,62 @@ def resume_interrupted_loads(spark, tables_dir, warehouse_root=None):
 
 def late_listing_report(spark, tables_dir):
     return loading.late_listing_report(_raw(spark, tables_dir))
+
+
+# --- crawling stored search pages -----------------------------------------------------------
+
+def _pages(spark, tables_dir):
+    return read_table(spark, tables_dir, "search_pages"), read_table(spark, tables_dir, "seen_urls")
+
+
+def crawl_frontier(spark, tables_dir):
+    from tradelens.operators import pages as PG
+
+    return PG.crawl_frontier(read_table(spark, tables_dir, "search_pages"))
+
+
+def unseen_pages(spark, tables_dir):
+    from tradelens.operators import pages as PG
+
+    return PG.unseen_pages(*_pages(spark, tables_dir))
+
+
+def advance_checkpoint(spark, tables_dir):
+    from tradelens.operators import pages as PG
+
+    return PG.advance_checkpoint(*_pages(spark, tables_dir))
+
+
+def crawl_stats(spark, tables_dir):
+    from tradelens.operators import pages as PG
+
+    return PG.crawl_stats(*_pages(spark, tables_dir))
+
+
+def extract_page_listings(spark, tables_dir):
+    from tradelens.operators import pages as PG
+
+    return PG.extract_page_listings(read_table(spark, tables_dir, "search_pages"))
+
+
+def resolve_urls(spark, tables_dir):
+    from tradelens.operators import pages as PG
+
+    return PG.resolve_urls(read_table(spark, tables_dir, "search_pages"))
+
+
+def ingest_search_pages(spark, tables_dir, crawl_root=None):
+    """One incremental crawl pass: listings from unseen pages, then the advanced checkpoint.
+
+    Writes below ``crawl_root`` (a fresh folder by default): ``listings/`` first, then
+    ``checkpoint/``, then ``stats/``, so a failure before the checkpoint is written leaves the
+    pages eligible for the next pass. Returns the extracted listings.
+    """
+    from tradelens.operators import pages as PG
+
+    pages, seen = _pages(spark, tables_dir)
+    root = crawl_root or fresh_dir(spark, "crawl")
+    PG.extract_page_listings(PG.pages_to_crawl(pages, seen)).write.mode("overwrite").parquet(f"{root}/listings")
+    PG.advance_checkpoint(pages, seen).write.mode("overwrite").parquet(f"{root}/checkpoint")
+    PG.crawl_stats(pages, seen).write.mode("overwrite").parquet(f"{root}/stats")
+    return spark.read.parquet(f"{root}/listings")

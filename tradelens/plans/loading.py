@@ -116,7 +116,7 @@ def clean_each_batch(raw: DataFrame, responses: DataFrame, lookups: DataFrame) -
 def batch_facts(clean: DataFrame, order: DataFrame) -> DataFrame:
     """Product fact rows of every batch, ingested at the batch's landing time, with its order."""
     with_order = clean.join(order.select("batch_id", "landed_at", "__ord"), "batch_id")
-    return build_product_fact(with_order, F.col("landed_at")).withColumn("__ord", with_order["__ord"])
+    return build_product_fact(with_order, F.col("landed_at"), keep=["__ord"])
 
 
 def fold_products(base: DataFrame, facts: DataFrame) -> DataFrame:
