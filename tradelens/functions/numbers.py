@@ -20,8 +20,8 @@ def coerce_number(c) -> Column:
     Numeric input is passed through as a double, with NaN turned into NULL.
     """
     text = strip_ends(col_of(c).cast("string"))
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(~F.isnan(value), value)
+    value = text.try_cast("double")
+    return F.when(value.isNotNull() & ~F.isnan(value) & text.rlike(DECIMAL_PATTERN), value)
 
 
 def parse_price(c) -> Column:

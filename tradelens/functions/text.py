@@ -11,13 +11,21 @@ WS = (
 )
 
 
+# The same characters as a plain string, for native trimming.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def strip_ends(c) -> Column:
     """Remove leading and trailing whitespace (any Unicode whitespace); NULL stays NULL."""
-    return F.regexp_replace(col_of(c), f"^{WS}+|{WS}+$", "")
+    return F.trim(col_of(c), F.lit(WS_CHARS))
 
 
 def clean_text(c) -> Column:

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tradelens import defaults as D
 from tradelens.functions.numbers import coerce_number, round_half_away
-from tradelens.functions.text import split_words
+from tradelens.functions.text import WS
+
+NOT_WS = "[^" + WS[1:]
 
 RATE_BODY = "struct<result:string, rates:map<string,string>>"
 COUNTRY_BODY = "array<struct<region:string, subregion:string>>"
@@ -138,11 +140,18 @@ def convert_prices(listings: DataFrame, responses: DataFrame, context: DataFrame
     )
 
 
+# The first two whitespace-delimited words of at least four characters; matching stops after
+# the second, so long titles are not scanned to the end.
+_LONG_WORD = f"(?<!{NOT_WS})({NOT_WS}{{4,}})(?!{NOT_WS})"
+FIRST_TWO_LONG_WORDS = f"(?s){_LONG_WORD}(?:.*?{_LONG_WORD})?"
+
+
 def keyword_query(title) -> F.Column:
     """The lookup query of a title: its first two lower-cased words longer than 3 characters."""
-    words = F.filter(split_words(F.lower(title)), lambda w: F.char_length(w) > 3)
-    first_two = F.slice(words, 1, 2)
-    return F.when(F.size(first_two) > 0, F.array_join(first_two, " "))
+    lowered = F.lower(title)
+    first = F.regexp_extract(lowered, FIRST_TWO_LONG_WORDS, 1)
+    second = F.regexp_extract(lowered, FIRST_TWO_LONG_WORDS, 2)
+    return F.when(F.coalesce(first, F.lit("")) == "", F.lit(None)).when(second == "", first).otherwise(F.concat_ws(" ", first, second))
 
 
 def keyword_answers(lookups: DataFrame) -> DataFrame:
