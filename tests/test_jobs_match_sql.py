@@ -74,3 +74,29 @@ def test_job_matches_sql(spark, scale, name):
         pytest.skip(f"no {scale} tables")
     sql, ordered = CASES[name]
     assert_same_rows(getattr(jobs, name)(spark, medium), medium, sql, ordered=ordered)
+
+
+CRAWL_CASES = {
+    "crawl_frontier": Q.CRAWL_FRONTIER,
+    "unseen_pages": Q.UNSEEN_PAGES,
+    "advance_checkpoint": Q.ADVANCE_CHECKPOINT,
+    "crawl_stats": Q.CRAWL_STATS,
+    "clean_csv_round_trip": Q.CLEAN_LISTINGS,
+    "scan_partition_pruned": Q.SCAN_PARTITION_PRUNED,
+}
+
+
+@pytest.mark.parametrize("name", sorted(CRAWL_CASES))
+def test_crawl_and_file_jobs_match_sql(spark, medium, name):
+    assert_same_rows(getattr(jobs, name)(spark, medium), medium, CRAWL_CASES[name])
+
+
+def test_exact_supplier_counts_within_estimate(spark, medium):
+    from tests.compare import duckdb_rows
+
+    _, exact = duckdb_rows(medium, Q.APPROX_DISTINCT_SUPPLIERS)
+    est = {r["region"]: (r["listings"], r["suppliers_est"]) for r in jobs.approx_distinct_suppliers(spark, medium).collect()}
+    assert set(est) == {r[0] for r in exact}
+    for region, listings, suppliers in exact:
+        assert est[region][0] == listings
+        assert abs(est[region][1] - suppliers) <= 0.05 * suppliers

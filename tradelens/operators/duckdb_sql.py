@@ -485,3 +485,37 @@ FROM listings_raw GROUP BY batch_id"""
 
 APPROX_DISTINCT_SUPPLIERS = _with_clean(
     "SELECT region, count(*) AS listings, count(DISTINCT supplier) AS suppliers_est FROM clean GROUP BY region")
+
+LAND_LISTING_BATCHES = "SELECT * FROM listings_raw"
+
+SCAN_PARTITION_PRUNED = _with_clean("""
+SELECT seq, id, category, category_label, price, quality_score, 'r-test-0001' AS run_id
+FROM clean WHERE category = 'textile-fabric'""")
+
+STREAM_CATEGORY_COUNTS = f"""
+SELECT coalesce({_case_map('category', _LABEL, 'NULL')}, category) AS category_label,
+  date_trunc('hour', scraped_at) AS window_start, count(*) AS n,
+  count(*) FILTER (WHERE {_num('price')} IS NOT NULL) AS priced
+FROM listings_raw GROUP BY 1, 2"""
+
+_UID = "substr(md5(url), 1, 14)"
+
+CRAWL_FRONTIER = f"""
+SELECT category, CAST(p AS INTEGER) AS page, url, substr(md5(url), 1, 14) AS uid FROM (
+  SELECT category, p, '{D.SEARCH_BASE}?ss=' || category || '&page=' || CAST(p AS VARCHAR) AS url
+  FROM (SELECT DISTINCT category FROM search_pages WHERE category IS NOT NULL), range(1, {D.FRONTIER_PAGES + 1}) t(p))"""
+
+_PAGE_OUTCOMES = f"""
+SELECT url, {_UID} AS uid, any_value(category) AS category, count(DISTINCT fetched_at) AS fetches,
+  bool_or(html IS NOT NULL) AS fetched_ok, {_UID} IN (SELECT uid FROM seen_urls) AS seen
+FROM search_pages GROUP BY url"""
+
+UNSEEN_PAGES = f"SELECT url, uid, category, fetches, fetched_ok FROM ({_PAGE_OUTCOMES}) WHERE NOT seen"
+
+ADVANCE_CHECKPOINT = f"""
+SELECT uid FROM seen_urls UNION SELECT {_UID} FROM search_pages WHERE html IS NOT NULL"""
+
+CRAWL_STATS = f"""
+SELECT count(*) AS total, count(*) FILTER (WHERE NOT seen) AS attempted,
+  count(*) FILTER (WHERE NOT seen AND fetched_ok) AS success, count(*) FILTER (WHERE seen) AS skipped,
+  count(*) FILTER (WHERE NOT seen AND NOT fetched_ok) AS failed FROM ({_PAGE_OUTCOMES})"""

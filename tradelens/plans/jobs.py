@@ -364,3 +364,26 @@ def ingest_search_pages(spark, tables_dir, crawl_root=None):
     PG.advance_checkpoint(pages, seen).write.mode("overwrite").parquet(f"{root}/checkpoint")
     PG.crawl_stats(pages, seen).write.mode("overwrite").parquet(f"{root}/stats")
     return spark.read.parquet(f"{root}/listings")
+
+
+# --- files and the lake ---------------------------------------------------------------------
+
+def clean_csv_round_trip(spark, tables_dir, csv_dir=None):
+    """Writes the clean batch as header CSV (overwriting ``csv_dir``) and reads it back with the
+    clean schema."""
+    from tradelens.schemas import CLEAN_LISTING
+    from tradelens.sources.files import read_csv, write_csv
+
+    path = csv_dir or fresh_dir(spark, "clean-csv")
+    write_csv(clean_batch(spark, tables_dir), path)
+    return read_csv(spark, path, CLEAN_LISTING)
+
+
+def scan_partition_pruned(spark, tables_dir, category="textile-fabric", lake_dir=None, run_id=RUN_ID):
+    """Appends the clean batch to a category-partitioned lake and reads back one category."""
+    from tradelens.sources.lake import append_lake, scan_category
+
+    path = lake_dir or fresh_dir(spark, "lake")
+    append_lake(clean_batch(spark, tables_dir), path, run_id)
+    return scan_category(spark, path, category).select(
+        "seq", "id", "category", "category_label", "price", "quality_score", "run_id")
