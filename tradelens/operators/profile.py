@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tradelens import defaults as D
 from tradelens.functions.numbers import exact_mean, percent, round_half_away
-from tradelens.functions.stats import exact_median, exact_percentiles
+from tradelens.functions.stats import exact_percentiles, with_quantiles
 from tradelens.schemas import PROFILED_COLUMNS
 
 
@@ -48,20 +48,18 @@ def missing_values(clean: DataFrame, columns=PROFILED_COLUMNS) -> DataFrame:
 def price_statistics(clean: DataFrame) -> DataFrame:
     """Count, mean, sample std, min, p10/p25/p50/p75/p90 and max of the clean price, 2 dp."""
     qs = [0.1, 0.25, 0.5, 0.75, 0.9]
+    names = ["p10", "p25", "p50", "p75", "p90"]
     stats = clean.agg(
         F.count("price").alias("count"),
         exact_mean("price", 2).alias("mean"),
         F.stddev_samp("price").alias("std"),
         F.min("price").alias("min"),
-        exact_percentiles("price", qs).alias("__p"),
         F.max("price").alias("max"),
     )
-    names = ["p10", "p25", "p50", "p75", "p90"]
+    stats = with_quantiles(stats, clean, "price", qs, names)
     return stats.select(
         "count", "mean",
-        *[round_half_away(c, 2).alias(c) for c in ("std", "min")],
-        *[round_half_away(F.col("__p")[i], 2).alias(n) for i, n in enumerate(names)],
-        round_half_away("max", 2).alias("max"),
+        *[round_half_away(c, 2).alias(c) for c in ("std", "min", *names, "max")],
     )
 
 
@@ -71,21 +69,24 @@ def labelled(clean: DataFrame) -> DataFrame:
 
 def price_by_category(clean: DataFrame) -> DataFrame:
     """Per label: non-NULL price count, mean, median, min and max, 2 dp."""
-    return labelled(clean).groupBy("category_label").agg(
+    rows = labelled(clean)
+    summary = rows.groupBy("category_label").agg(
         F.count("price").alias("price_count"),
         exact_mean("price", 2).alias("mean_price"),
-        round_half_away(exact_median("price"), 2).alias("median_price"),
         round_half_away(F.min("price"), 2).alias("min_price"),
         round_half_away(F.max("price"), 2).alias("max_price"),
     )
+    return with_quantiles(summary, rows, "price", [0.5], ["__median"], ["category_label"]).select(
+        "category_label", "price_count", "mean_price",
+        round_half_away("__median", 2).alias("median_price"), "min_price", "max_price")
 
 
 def usd_by_category(clean: DataFrame) -> DataFrame:
     """Per label: mean and median USD price, 4 dp."""
-    return labelled(clean).groupBy("category_label").agg(
-        exact_mean("price_usd", 4).alias("mean_usd"),
-        round_half_away(exact_median("price_usd"), 4).alias("median_usd"),
-    )
+    rows = labelled(clean)
+    summary = rows.groupBy("category_label").agg(exact_mean("price_usd", 4).alias("mean_usd"))
+    return with_quantiles(summary, rows, "price_usd", [0.5], ["__median"], ["category_label"]).select(
+        "category_label", "mean_usd", round_half_away("__median", 4).alias("median_usd"))
 
 
 def keyword_sample(clean: DataFrame, n: int = 10) -> DataFrame:

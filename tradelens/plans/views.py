@@ -9,21 +9,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions.numbers import exact_mean, exact_ratio_mean, round_half_away
-from tradelens.functions.stats import exact_median
+from tradelens.functions.stats import with_quantiles
 
 
 def category_summary(products: DataFrame) -> DataFrame:
     """Per category_label (NULL a group of its own): listing counts, INR price statistics (2 dp)
     and mean quality (1 dp)."""
-    return products.groupBy("category_label").agg(
+    summary = products.groupBy("category_label").agg(
         F.count(F.lit(1)).alias("total_listings"),
         F.count("price").alias("priced_listings"),
         exact_mean("price", 2).alias("avg_price_inr"),
-        round_half_away(exact_median("price"), 2).alias("median_price_inr"),
         round_half_away(F.min("price"), 2).alias("min_price_inr"),
         round_half_away(F.max("price"), 2).alias("max_price_inr"),
         exact_mean("quality_score", 1).alias("avg_quality_score"),
     )
+    return with_quantiles(summary, products, "price", [0.5], ["__median"], ["category_label"]).select(
+        "category_label", "total_listings", "priced_listings", "avg_price_inr",
+        round_half_away("__median", 2).alias("median_price_inr"), "min_price_inr", "max_price_inr",
+        "avg_quality_score")
 
 
 def region_summary(products: DataFrame) -> DataFrame:
