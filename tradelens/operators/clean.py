@@ -16,20 +16,17 @@ from tradelens.schemas import CLEAN_LISTING
 
 
 def first_per_key(df: DataFrame, keys, order: str = "seq") -> DataFrame:
-    """The row with the lowest ``order`` per key; NULL keys form one group.
+    """The row with the lowest ``order`` per key; NULL keys form one group. ``order`` must be
+    unique across the rows (seq is).
 
-    Implemented as a ``min_by`` aggregate over the whole row, so each map task first keeps one
-    row per key and only those cross the shuffle; a key holding a large share of the rows
-    (such as the NULL id) never brings all its rows into one task.
+    The lowest ``order`` per key is a hash aggregate over two columns with map-side partial
+    minimums, so a key holding a large share of the rows (such as the NULL id) never brings
+    its rows into one task; the whole rows are then kept by a semi-join on the unique
+    ``order``, which cannot be skewed.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    columns = df.columns
-    row = F.struct(*[F.col(c) for c in columns])
-    return (
-        df.groupBy(*[F.col(k).alias(f"__key_{i}") for i, k in enumerate(keys)])
-        .agg(F.min_by(row, F.col(order)).alias("__row"))
-        .select(*[F.col("__row")[c].alias(c) for c in columns])
-    )
+    firsts = df.groupBy(*[F.col(k) for k in keys]).agg(F.min(order).alias(order)).select(order)
+    return df.join(firsts, order, "left_semi")
 
 
 def dedup_listings(df: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def batch_rates_from(latest: DataFrame,
         return F.when(success & value.isNotNull() & ~F.isnan(value), value).otherwise(F.lit(fallback))
 
     return latest.select(
-        "batch_id",
+        "batch_id", *[c for c in latest.columns if c not in ("batch_id", "body")],
         rate("USD", usd_fallback).alias("usd_rate"),
         rate("EUR", eur_fallback).alias("eur_rate"),
         success.alias("from_service"),
@@ -88,13 +88,13 @@ def batch_country(responses: DataFrame) -> DataFrame:
     return batch_country_from(latest_response(responses, "geo"))
 
 
-def batch_country_from(latest: DataFrame) -> DataFrame:
+def batch_country_from(latest: DataFrame, keep=()) -> DataFrame:
     """Country context from (batch_id, body) country responses, with fallbacks per key."""
     body = F.col("body")
     is_list = F.coalesce(F.json_array_length(body) > 0, F.lit(False))
     first = F.try_element_at(F.from_json(body, COUNTRY_BODY), F.lit(1))
     return latest.select(
-        "batch_id",
+        "batch_id", *keep,
         F.coalesce(F.when(is_list, first["region"]), F.lit(D.FALLBACK_COUNTRY_REGION)).alias("country_region"),
         F.coalesce(F.when(is_list, first["subregion"]), F.lit(D.FALLBACK_COUNTRY_SUBREGION)).alias("country_subregion"),
     )
@@ -104,9 +104,8 @@ def batch_context(responses: DataFrame) -> DataFrame:
     """Per batch with any response: its rates and country context from one pass over the
     responses (batch_id, usd_rate, eur_rate, country_region, country_subregion)."""
     latest = latest_responses(responses)
-    rates = batch_rates_from(latest.select("batch_id", F.col("fx_body").alias("body")))
-    country = batch_country_from(latest.select("batch_id", F.col("geo_body").alias("body")))
-    return rates.drop("from_service").join(country, "batch_id")
+    rates = batch_rates_from(latest.withColumnRenamed("fx_body", "body")).drop("from_service")
+    return batch_country_from(rates.withColumnRenamed("geo_body", "body"), keep=["usd_rate", "eur_rate"])
 
 
 def with_country(listings: DataFrame, responses: DataFrame) -> DataFrame:
