@@ -109,3 +109,34 @@ def test_first_per_key_ignores_partitioning(spark, partitions):
     for seq, key, _ in rows:
         firsts.setdefault(key, seq)
     assert sorted(((k or ""), s) for k, s in firsts.items()) == got
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 7])
+def test_ranked_quantiles_match_exact_percentile(spark, partitions):
+    from tradelens.functions.stats import ranked_quantiles
+
+    # A group holding over a third of the rows, a NULL group, a one-row group, a group with
+    # only missing values, and ties, NaN and NULL values.
+    rows = [("hot", float(i % 37) + (0.5 if i % 5 == 0 else 0.0)) for i in range(300)]
+    rows += [("cold", float(v)) for v in (5, 1, 1, 9, 3, 3, 3, 100)]
+    rows += [(None, float(v)) for v in (2, 4, 8)]
+    rows += [("single", 42.0), ("empty", None), ("empty", float("nan")), ("cold", None), ("hot", float("nan"))]
+    df = spark.createDataFrame(rows * 2, "g string, v double")
+    qs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    names = [f"q{i}" for i in range(len(qs))]
+    got = {r["g"]: [r[n] for n in names]
+           for r in ranked_quantiles(df, "v", qs, ["g"], names, partitions=partitions).collect()}
+    clean = df.where(F.col("v").isNotNull() & ~F.isnan("v"))
+    expected = {r["g"]: list(r["p"]) for r in
+                clean.groupBy("g").agg(F.percentile("v", F.array(*[F.lit(q) for q in qs])).alias("p")).collect()}
+    assert set(got) == set(expected) == {"hot", "cold", None, "single"}
+    for g, values in expected.items():
+        assert got[g] == pytest.approx(values), g
+
+
+def test_ranked_quantiles_without_groups(spark):
+    from tradelens.functions.stats import ranked_quantiles
+
+    df = spark.createDataFrame([(float(v),) for v in (7, 1, 3, 3, 10)], "v double")
+    row = ranked_quantiles(df, "v", [0.25, 0.5, 0.9], names=["a", "b", "c"], partitions=4).collect()
+    assert len(row) == 1 and [row[0]["a"], row[0]["b"], row[0]["c"]] == pytest.approx([3.0, 3.0, 8.8])
