@@ -41,3 +41,24 @@ def test_landed_batches_round_trip_and_quarantine(spark, tmp_path):
     records, quarantine = read_landed_batches(spark, path, RAW_LISTING)
     assert records.count() == len(AWKWARD)
     assert quarantine.count() == 2
+
+
+def test_hot_batch_lands_in_several_ordered_files(spark, tmp_path):
+    import glob
+    import json
+
+    t = dt.datetime(2026, 1, 1)
+    values = {f.name: None for f in RAW_LISTING.fields}
+    rows = [tuple(dict(values, seq=i, batch_id="hot" if i % 10 else "cold", landed_at=t, scraped_at=t,
+                       title=f"item {i}")[f.name] for f in RAW_LISTING.fields) for i in range(400)]
+    df = spark.createDataFrame(rows, RAW_LISTING)
+    path = str(tmp_path / "landed")
+    land_batches(df, path, partitions=4)
+    hot_files = sorted(glob.glob(f"{path}/batch_id=hot/*.json"))
+    assert len(hot_files) > 1
+    for name in hot_files:
+        with open(name, encoding="utf-8") as fh:
+            seqs = [json.loads(line)["seq"] for line in fh]
+        assert seqs == sorted(seqs)
+    records, _ = read_landed_batches(spark, path, RAW_LISTING)
+    assert sorted(records.collect()) == sorted(df.collect())
