@@ -146,11 +146,13 @@ FIRST_TWO_LONG_WORDS = f"(?s){_LONG_WORD}(?:.*?{_LONG_WORD})?"
 
 
 def keyword_query(title) -> F.Column:
-    """The lookup query of a title: its first two lower-cased words longer than 3 characters."""
-    lowered = F.lower(title)
-    first = F.regexp_extract(lowered, FIRST_TWO_LONG_WORDS, 1)
-    second = F.regexp_extract(lowered, FIRST_TWO_LONG_WORDS, 2)
-    return F.when(F.coalesce(first, F.lit("")) == "", F.lit(None)).when(second == "", first).otherwise(F.concat_ws(" ", first, second))
+    """The lookup query of a title: its first two lower-cased words longer than 3 characters.
+
+    One scan of the title finds the span from the first such word to the second; the words
+    are then taken from that short span, so every regex runs once per row.
+    """
+    span = F.regexp_extract(F.lower(title), FIRST_TWO_LONG_WORDS, 0)
+    return F.nullif(F.array_join(F.regexp_extract_all(span, F.lit(_LONG_WORD), 1), " "), F.lit(""))
 
 
 def keyword_answers(lookups: DataFrame) -> DataFrame:
