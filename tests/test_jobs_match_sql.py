@@ -62,6 +62,7 @@ CASES = {
     "top_suppliers": (Q.TOP_SUPPLIERS, True),
     "category_region_usd": (Q.CATEGORY_REGION_USD, True),
     "late_listing_report": (Q.LATE_LISTING_REPORT, False),
+    "batch_duplicate_rate": (Q.BATCH_DUPLICATE_RATE, False),
 }
 
 

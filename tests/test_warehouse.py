@@ -103,3 +103,25 @@ def test_run_batches_end_state_equals_replay(spark, small, tmp_path):
     stored = jobs.open_warehouse(spark, small, root).products()
     replay = jobs.replay_warehouse(spark, small)
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, replay.collect()))
+
+
+def test_batch_duplicate_report_counts_resent_and_repeated_ids(spark):
+    from tradelens.schemas import RAW_LISTING
+
+    t0, t1 = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+    empty = {f.name: None for f in RAW_LISTING.fields}
+    # (seq, batch, landed, id): b1 lands first; b2 re-sends x and the NULL id and repeats y;
+    # b0 lands last although its name sorts first, and re-sends x.
+    records = [(1, "b1", t0, "x"), (2, "b1", t0, None), (3, "b1", t0, "z"),
+               (4, "b2", t1, "x"), (5, "b2", t1, None), (6, "b2", t1, "y"), (7, "b2", t1, "y"),
+               (8, "b0", t1 + dt.timedelta(hours=1), "x"), (9, "b0", t1 + dt.timedelta(hours=1), "w")]
+    rows = [tuple(dict(empty, seq=s, batch_id=b, landed_at=t, scraped_at=t, id=i)[f.name]
+                  for f in RAW_LISTING.fields) for s, b, t, i in records]
+    report = {r["batch_id"]: r.asDict() for r in
+              loading.batch_duplicate_report(spark.createDataFrame(rows, RAW_LISTING)).collect()}
+    assert {b: (r["records"], r["distinct_ids"], r["repeated_in_batch"], r["resent_ids"], r["resent_pct"])
+            for b, r in report.items()} == {
+        "b1": (3, 3, 0, 0, 0.0),
+        "b2": (4, 3, 1, 2, 66.67),
+        "b0": (2, 2, 0, 1, 50.0),
+    }

@@ -483,6 +483,21 @@ SELECT batch_id, min(landed_at) AS landed_at, count(*) AS rows,
   max((epoch_us(landed_at) - epoch_us(scraped_at)) / 3600e6) AS max_lag_hours
 FROM listings_raw GROUP BY batch_id"""
 
+# Per batch; a NULL id is one id. An id is re-sent when a batch landed earlier (ties: smaller
+# batch_id) already carried it.
+BATCH_DUPLICATE_RATE = f"""
+WITH b AS (SELECT batch_id, min(landed_at) AS t, count(*) AS records FROM listings_raw GROUP BY batch_id),
+ids AS (SELECT DISTINCT l.batch_id, b.t, l.id IS NULL AS nul, coalesce(l.id, '') AS k
+        FROM listings_raw l JOIN b USING (batch_id)),
+flagged AS (
+  SELECT i.batch_id, EXISTS (SELECT 1 FROM ids j WHERE j.nul = i.nul AND j.k = i.k
+                             AND (j.t < i.t OR (j.t = i.t AND j.batch_id < i.batch_id))) AS resent
+  FROM ids i)
+SELECT batch_id, b.t AS landed_at, b.records, count(*) AS distinct_ids, b.records - count(*) AS repeated_in_batch,
+  count(*) FILTER (WHERE resent) AS resent_ids,
+  {_r('100.0 * count(*) FILTER (WHERE resent) / count(*)', 2)} AS resent_pct
+FROM flagged JOIN b USING (batch_id) GROUP BY batch_id, b.t, b.records"""
+
 APPROX_DISTINCT_SUPPLIERS = _with_clean(
     "SELECT region, count(*) AS listings, count(DISTINCT supplier) AS suppliers_est FROM clean GROUP BY region")
 

@@ -271,3 +271,31 @@ def late_listing_report(raw: DataFrame, late_after_hours: float = D.LATE_AFTER_H
         F.count_if(lag_hours > F.lit(float(late_after_hours))).alias("late_rows"),
         F.max(lag_hours).alias("max_lag_hours"),
     )
+
+
+def batch_duplicate_report(raw: DataFrame) -> DataFrame:
+    """Per batch: landing time, records, distinct listing ids, records repeating an id already
+    in the same batch, ids first delivered by an earlier batch (re-sent), and the re-sent share
+    of the batch's ids in percent, 2 dp. Batches are ordered by landing time, then batch_id;
+    records with a NULL id count as one id, as in the dedup.
+
+    Every step is a grouped aggregate with map-side partial results or a join on keys that
+    carry at most one row per batch, so an id repeated across a large share of the rows adds
+    one row per batch, not one per record.
+    """
+    order = batch_order(raw)
+    per_batch_id = raw.groupBy("batch_id", "id").agg(F.count(F.lit(1)).alias("__records"))
+    with_order = per_batch_id.join(order.select("batch_id", "landed_at", "__ord"), "batch_id")
+    first = with_order.groupBy(F.col("id").alias("__id")).agg(F.min("__ord").alias("__first"))
+    marked = with_order.join(first, with_order["id"].eqNullSafe(first["__id"]))
+    resent = F.col("__first") < F.col("__ord")
+    report = marked.groupBy("batch_id").agg(
+        F.min("landed_at").alias("landed_at"),
+        F.sum("__records").alias("records"),
+        F.count(F.lit(1)).alias("distinct_ids"),
+        F.sum(F.col("__records") - F.lit(1)).alias("repeated_in_batch"),
+        F.count_if(resent).alias("resent_ids"),
+    )
+    return report.select(
+        "batch_id", "landed_at", "records", "distinct_ids", "repeated_in_batch", "resent_ids",
+        percent(F.col("resent_ids"), F.col("distinct_ids"), 2).alias("resent_pct"))
