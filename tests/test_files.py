@@ -62,3 +62,31 @@ def test_hot_batch_lands_in_several_ordered_files(spark, tmp_path):
         assert seqs == sorted(seqs)
     records, _ = read_landed_batches(spark, path, RAW_LISTING)
     assert sorted(records.collect()) == sorted(df.collect())
+
+
+def test_json_array_batches_keep_order_and_quarantine_bad_files(spark, tmp_path):
+    import json
+
+    from tradelens.sources.files import read_json_array_batches
+
+    folder = tmp_path / "arrays"
+    folder.mkdir()
+    batches = {"b1.json": AWKWARD[:3], "b2.json": AWKWARD[3:]}
+    for name, titles in batches.items():
+        records = [{"batch_id": name[:2], "title": t, "moq": i} for i, t in enumerate(titles)]
+        records[0]["seq"] = 1000
+        with open(folder / name, "w", encoding="utf-8") as fh:
+            json.dump(records, fh, ensure_ascii=False, indent=1)
+    # Made-up broken file for the test: not a valid JSON array.
+    (folder / "b3.json").write_text('[{"title": "cut short"', encoding="utf-8")
+    records, quarantine = read_json_array_batches(spark, str(folder), RAW_LISTING)
+    got = records.select("seq", "batch_id", "title", "moq").orderBy("batch_id", "moq").collect()
+    expected_titles = AWKWARD[:3] + AWKWARD[3:]
+    assert [r["title"] for r in got] == expected_titles
+    places = [r["seq"] for r in got]
+    first_b2 = len(AWKWARD[:3])
+    assert places[0] == 1000 and places[first_b2] == 1000
+    assert places[1:first_b2] == [1, 2]
+    assert places[first_b2 + 1:] == [(1 << 32) + i for i in range(1, len(AWKWARD) - first_b2)]
+    bad = quarantine.collect()
+    assert len(bad) == 1 and bad[0]["file"].endswith("b3.json")
