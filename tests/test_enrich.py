@@ -75,3 +75,22 @@ def test_enrichment_keeps_every_row_and_converts(spark):
     assert (out[1].price_usd, out[1].price_eur) == (None, None)
     assert (out[2].price_usd, out[2].price_eur) == (1.89, 1.73)
     assert out[2].country_region == "Asia" and out[2].related_keywords == ""
+
+
+def test_keyword_coverage_counts_missing_queries_and_answers(spark):
+    from tradelens.operators.profile import keyword_coverage
+
+    clean = spark.createDataFrame([
+        ("Tools", "steel pipe fittings", "pipe, tube"),
+        ("Tools", "steel pipe fittings", ""),         # answered with no words
+        ("Tools", "a to b", ""),                      # no word longer than 3 characters
+        ("Tools", "brass valve", ""),                 # query never looked up
+        ("Tools", None, None),
+        (None, "steel pipe", "pipe"),                 # unlabelled: left out
+    ], "category_label string, title string, related_keywords string")
+    lookups = spark.createDataFrame([("steel pipe", "[]"), ("steel pipe", "[]"), (None, "[]")],
+                                    "query string, payload string")
+    rows = keyword_coverage(clean, lookups).collect()
+    assert [r.asDict() for r in rows] == [{
+        "category_label": "Tools", "listings": 5, "with_keywords": 1, "keyword_pct": 20.0,
+        "no_query": 2, "unanswered": 1}]

@@ -36,6 +36,7 @@ CASES = {
     "price_by_category": (Q.PRICE_BY_CATEGORY, False),
     "usd_by_category": (Q.USD_BY_CATEGORY, False),
     "keyword_sample": (Q.KEYWORD_SAMPLE, True),
+    "keyword_coverage": (Q.KEYWORD_COVERAGE, False),
     "region_distribution": (Q.REGION_DISTRIBUTION, True),
     "top_cities": (Q.TOP_CITIES, True),
     "title_keywords": (Q.TITLE_KEYWORDS, True),

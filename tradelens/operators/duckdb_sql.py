@@ -262,6 +262,15 @@ USD_BY_CATEGORY = _with_clean(f"""
 SELECT category_label, {_m('price_usd', 4)} AS mean_usd, {_r('median(price_usd)', 4)} AS median_usd
 FROM clean WHERE category_label IS NOT NULL GROUP BY category_label""")
 
+KEYWORD_COVERAGE = _with_clean(f"""
+SELECT category_label, count(*) AS listings,
+  count(*) FILTER (WHERE coalesce(related_keywords, '') <> '') AS with_keywords,
+  {_r("100.0 * count(*) FILTER (WHERE coalesce(related_keywords, '') <> '') / count(*)", 1)} AS keyword_pct,
+  count(*) FILTER (WHERE q IS NULL) AS no_query,
+  count(*) FILTER (WHERE q IS NOT NULL AND NOT EXISTS (SELECT 1 FROM keyword_lookups k WHERE k.query = q)) AS unanswered
+FROM (SELECT category_label, related_keywords, {_query('title')} AS q FROM clean)
+WHERE category_label IS NOT NULL GROUP BY category_label""")
+
 KEYWORD_SAMPLE = _with_clean("""
 SELECT seq, title, related_keywords FROM clean WHERE related_keywords IS NOT NULL AND related_keywords <> ''
 ORDER BY seq LIMIT 10""")

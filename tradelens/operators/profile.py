@@ -89,6 +89,31 @@ def usd_by_category(clean: DataFrame) -> DataFrame:
         "category_label", "mean_usd", round_half_away("__median", 4).alias("median_usd"))
 
 
+def keyword_coverage(clean: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Per label, how well the keyword lookups covered the batch: listings, listings with
+    related keywords and their percent (1 dp), titles that yield no lookup query, and
+    queries with no stored response.
+
+    The stored queries are reduced to one row per query before the join, so the join keeps
+    every listing and never multiplies one.
+    """
+    from tradelens.operators.enrich import keyword_query
+
+    stored = lookups.where(F.col("query").isNotNull()).select("query").distinct() \
+        .withColumn("__stored", F.lit(True))
+    rows = labelled(clean).select("category_label", "related_keywords",
+                                  keyword_query(F.col("title")).alias("query")).join(stored, "query", "left")
+    with_keywords = F.coalesce(F.col("related_keywords"), F.lit("")) != ""
+    counts = rows.groupBy("category_label").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_if(with_keywords).alias("with_keywords"),
+        F.count_if(F.col("query").isNull()).alias("no_query"),
+        F.count_if(F.col("query").isNotNull() & F.col("__stored").isNull()).alias("unanswered"),
+    )
+    return counts.select("category_label", "listings", "with_keywords",
+                         percent("with_keywords", "listings", 1).alias("keyword_pct"), "no_query", "unanswered")
+
+
 def keyword_sample(clean: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` listings, by arrival, that received related keywords."""
     return (

@@ -172,6 +172,13 @@ price_statistics = _on_clean(P.price_statistics)
 price_by_category = _on_clean(P.price_by_category)
 usd_by_category = _on_clean(P.usd_by_category)
 keyword_sample = _on_clean(P.keyword_sample)
+
+
+def keyword_coverage(spark, tables_dir):
+    """Per label: listings with related keywords, titles without a query, and unanswered queries."""
+    return P.keyword_coverage(clean_batch(spark, tables_dir), read_table(spark, tables_dir, "keyword_lookups"))
+
+
 region_distribution = _on_clean(P.region_distribution)
 top_cities = _on_clean(P.top_cities)
 title_keywords = _on_clean(P.title_keywords)
