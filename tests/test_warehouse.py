@@ -125,3 +125,19 @@ def test_batch_duplicate_report_counts_resent_and_repeated_ids(spark):
         "b2": (4, 3, 1, 2, 66.67),
         "b0": (2, 2, 0, 1, 50.0),
     }
+
+
+def test_price_history_ends_at_the_replayed_price(spark, small):
+    from pyspark.sql import Window
+
+    history = jobs.product_price_history(spark, small)
+    last = Window.partitionBy("id").orderBy(F.desc("landed_at"), F.desc("batch_id"))
+    final = history.withColumn("__r", F.row_number().over(last)).where("__r = 1").select("id", "price_after")
+    replayed = jobs.replay_warehouse(spark, small).select("id", "price")
+    mismatched = final.join(replayed, "id", "left").where(~F.col("price_after").eqNullSafe(F.col("price")))
+    assert mismatched.count() == 0
+    # Each batch's row starts from the previous row's result.
+    chained = Window.partitionBy("id").orderBy("landed_at", "batch_id")
+    broken = history.withColumn("__prev", F.lag("price_after").over(chained)).where(
+        F.col("__prev").isNotNull() & ~F.col("__prev").eqNullSafe(F.col("price_before")))
+    assert broken.count() == 0

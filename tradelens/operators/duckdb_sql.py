@@ -507,6 +507,23 @@ SELECT batch_id, b.t AS landed_at, b.records, count(*) AS distinct_ids, b.record
   {_r('100.0 * count(*) FILTER (WHERE resent) / count(*)', 2)} AS resent_pct
 FROM flagged JOIN b USING (batch_id) GROUP BY batch_id, b.t, b.records"""
 
+# Each batch cleaned alone; a product's stored price takes each batch's price unless it is NULL.
+_HISTORY_ORDER = "PARTITION BY id ORDER BY landed_at, batch_id"
+PRODUCT_PRICE_HISTORY = f"""
+WITH c AS ({_clean_from(ENRICH_LISTINGS, 'batch_id, id')}),
+b AS (SELECT batch_id, min(landed_at) AS t FROM listings_raw GROUP BY batch_id),
+touch AS (SELECT c.id, c.batch_id, b.t AS landed_at, c.price FROM c JOIN b USING (batch_id)
+          WHERE c.id IS NOT NULL AND c.title IS NOT NULL),
+h AS (
+  SELECT touch.*, s.price AS stored,
+    coalesce(last_value(touch.price IGNORE NULLS) OVER (PARTITION BY touch.id ORDER BY touch.landed_at, touch.batch_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), s.price) AS price_after
+  FROM touch LEFT JOIN product_fact s ON s.id = touch.id),
+p AS (SELECT *, coalesce(lag(price_after) OVER ({_HISTORY_ORDER}), stored) AS price_before FROM h)
+SELECT id, batch_id, landed_at, price AS offered_price, price_before, price_after,
+  {_r('price_after - price_before', 2)} AS price_change
+FROM p"""
+
 APPROX_DISTINCT_SUPPLIERS = _with_clean(
     "SELECT region, count(*) AS listings, count(DISTINCT supplier) AS suppliers_est FROM clean GROUP BY region")
 

@@ -300,6 +300,13 @@ def replay_warehouse(spark, tables_dir):
     return loading.replay_warehouse(raw, responses, lookups, read_table(spark, tables_dir, "product_fact"))
 
 
+def product_price_history(spark, tables_dir):
+    """Per product and each landed batch that carried it: offered, previous and resulting price."""
+    raw, responses, lookups = _inputs(spark, tables_dir)
+    facts = loading.batch_facts(loading.clean_each_batch(raw, responses, lookups), loading.batch_order(raw))
+    return loading.price_history(read_table(spark, tables_dir, "product_fact"), facts)
+
+
 def run_listing_batches(spark, tables_dir, warehouse_root=None):
     raw, responses, lookups = _inputs(spark, tables_dir)
     return loading.run_batches(open_warehouse(spark, tables_dir, warehouse_root), raw, responses, lookups)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tradelens import defaults as D
 from tradelens.functions.ids import hash_id
-from tradelens.functions.numbers import exact_mean, percent
+from tradelens.functions.numbers import exact_mean, percent, round_half_away
 from tradelens.operators.clean import enrich_then_clean
 from tradelens.operators.warehouse import (
     PRODUCT_COLUMNS,
@@ -299,3 +299,26 @@ def batch_duplicate_report(raw: DataFrame) -> DataFrame:
     return report.select(
         "batch_id", "landed_at", "records", "distinct_ids", "repeated_in_batch", "resent_ids",
         percent(F.col("resent_ids"), F.col("distinct_ids"), 2).alias("resent_pct"))
+
+
+def price_history(base: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per product id and each batch that carried it, in landing order: the price the batch
+    offered, the stored price before and after the batch, and the change.
+
+    ``facts`` are product fact rows with their batch order (see ``batch_facts``); ``base`` is
+    the stored product table. The stored price follows the product upsert: a batch's price
+    replaces it unless the batch offers none. Each id has one row per batch that carried it,
+    so the per-id window stays small whatever the skew in other columns, and the join with
+    the stored table already partitions the rows by id for it.
+    """
+    touches = facts.where(F.col("id").isNotNull()).select("id", "__ord", "price")
+    stored = base.select("id", F.col("price").alias("__stored"))
+    by_id = Window.partitionBy("id").orderBy("__ord")
+    so_far = by_id.rowsBetween(Window.unboundedPreceding, 0)
+    after = F.coalesce(F.last("price", ignorenulls=True).over(so_far), F.col("__stored"))
+    hist = touches.join(stored, "id", "left").withColumn("price_after", after)
+    before = F.coalesce(F.lag("price_after").over(by_id), F.col("__stored"))
+    return hist.select(
+        "id", F.col("__ord.b").alias("batch_id"), F.col("__ord.t").alias("landed_at"),
+        F.col("price").alias("offered_price"), before.alias("price_before"), "price_after",
+    ).withColumn("price_change", round_half_away(F.col("price_after") - F.col("price_before"), 2))
