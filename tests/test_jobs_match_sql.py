@@ -37,6 +37,7 @@ CASES = {
     "usd_by_category": (Q.USD_BY_CATEGORY, False),
     "keyword_sample": (Q.KEYWORD_SAMPLE, True),
     "keyword_coverage": (Q.KEYWORD_COVERAGE, False),
+    "category_quality_gaps": (Q.CATEGORY_QUALITY_GAPS, False),
     "region_distribution": (Q.REGION_DISTRIBUTION, True),
     "top_cities": (Q.TOP_CITIES, True),
     "title_keywords": (Q.TITLE_KEYWORDS, True),

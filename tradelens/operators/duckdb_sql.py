@@ -271,6 +271,12 @@ SELECT category_label, count(*) AS listings,
 FROM (SELECT category_label, related_keywords, {_query('title')} AS q FROM clean)
 WHERE category_label IS NOT NULL GROUP BY category_label""")
 
+CATEGORY_QUALITY_GAPS = _with_clean("\nUNION ALL\n".join(f"""
+SELECT category_label, '{field}' AS field, count(*) AS listings, count(*) - count({field}) AS missing,
+  {_r(f"100.0 * (count(*) - count({field})) / count(*)", 2)} AS missing_pct
+FROM clean WHERE category_label IS NOT NULL GROUP BY category_label"""
+    for field in ("price", "supplier", "city", "rating", "response_rate_pct")))
+
 KEYWORD_SAMPLE = _with_clean("""
 SELECT seq, title, related_keywords FROM clean WHERE related_keywords IS NOT NULL AND related_keywords <> ''
 ORDER BY seq LIMIT 10""")

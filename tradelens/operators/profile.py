@@ -114,6 +114,24 @@ def keyword_coverage(clean: DataFrame, lookups: DataFrame) -> DataFrame:
                          percent("with_keywords", "listings", 1).alias("keyword_pct"), "no_query", "unanswered")
 
 
+# The fields the quality score counts, in its order.
+QUALITY_FIELDS = ["price", "supplier", "city", "rating", "response_rate_pct"]
+
+
+def category_quality_gaps(clean: DataFrame, fields=QUALITY_FIELDS) -> DataFrame:
+    """Per label and scored field: listings, listings missing the field, and their percent
+    (2 dp), so the fields that pull a category's quality score down stand out.
+
+    One grouped aggregate counts every field at once, then the counts are unpivoted to one
+    row per label and field.
+    """
+    counts = labelled(clean).groupBy("category_label").agg(
+        F.count(F.lit(1)).alias("listings"), *[F.count_if(F.col(f).isNull()).alias(f) for f in fields])
+    long = counts.unpivot(["category_label", "listings"], list(fields), "field", "missing")
+    return long.select("category_label", "field", "listings", "missing",
+                       percent("missing", "listings", 2).alias("missing_pct"))
+
+
 def keyword_sample(clean: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` listings, by arrival, that received related keywords."""
     return (

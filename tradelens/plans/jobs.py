@@ -172,6 +172,7 @@ price_statistics = _on_clean(P.price_statistics)
 price_by_category = _on_clean(P.price_by_category)
 usd_by_category = _on_clean(P.usd_by_category)
 keyword_sample = _on_clean(P.keyword_sample)
+category_quality_gaps = _on_clean(P.category_quality_gaps)
 
 
 def keyword_coverage(spark, tables_dir):
