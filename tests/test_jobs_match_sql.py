@@ -65,6 +65,7 @@ CASES = {
     "category_region_usd": (Q.CATEGORY_REGION_USD, True),
     "late_listing_report": (Q.LATE_LISTING_REPORT, False),
     "batch_duplicate_rate": (Q.BATCH_DUPLICATE_RATE, False),
+    "supplier_churn": (Q.SUPPLIER_CHURN, False),
     "product_price_history": (Q.PRODUCT_PRICE_HISTORY, False),
 }
 

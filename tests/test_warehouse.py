@@ -141,3 +141,20 @@ def test_price_history_ends_at_the_replayed_price(spark, small):
     broken = history.withColumn("__prev", F.lag("price_after").over(chained)).where(
         F.col("__prev").isNotNull() & ~F.col("__prev").eqNullSafe(F.col("price_before")))
     assert broken.count() == 0
+
+
+def test_supplier_churn_marks_new_returning_and_last_batches(spark):
+    from tradelens.schemas import RAW_LISTING
+
+    t = [dt.datetime(2026, 1, d) for d in (1, 2, 3)]
+    empty = {f.name: None for f in RAW_LISTING.fields}
+    records = [(1, "b1", t[0], "Acme"), (2, "b1", t[0], "Bolt"), (3, "b1", t[0], "Acme"),
+               (4, "b2", t[1], "Acme"), (5, "b2", t[1], "Cord"), (6, "b2", t[1], None),
+               (7, "b3", t[2], None)]
+    rows = [tuple(dict(empty, seq=s, batch_id=b, landed_at=ts, scraped_at=ts, supplier=n)[f.name]
+                  for f in RAW_LISTING.fields) for s, b, ts, n in records]
+    stored = spark.createDataFrame([("x1", "Bolt")], "supplier_id string, name string")
+    report = {r["batch_id"]: (r["suppliers"], r["new_suppliers"], r["returning_suppliers"], r["not_seen_again"])
+              for r in loading.supplier_churn(spark.createDataFrame(rows, RAW_LISTING), stored).collect()}
+    # Bolt is already stored, so only Acme is new in b1; Acme returns in b2; b3 names nobody.
+    assert report == {"b1": (2, 1, 1, 1), "b2": (2, 1, 1, 2), "b3": (0, 0, 0, 0)}

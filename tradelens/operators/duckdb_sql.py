@@ -530,6 +530,24 @@ SELECT id, batch_id, landed_at, price AS offered_price, price_before, price_afte
   {_r('price_after - price_before', 2)} AS price_change
 FROM p"""
 
+# Per batch; batches are ordered by landing time, then batch_id.
+SUPPLIER_CHURN = """
+WITH b AS (SELECT batch_id, min(landed_at) AS t FROM listings_raw GROUP BY batch_id),
+s AS (SELECT DISTINCT r.batch_id, b.t, r.supplier FROM listings_raw r JOIN b USING (batch_id) WHERE r.supplier IS NOT NULL),
+f AS (
+  SELECT s.batch_id, s.supplier,
+    EXISTS (SELECT 1 FROM s e WHERE e.supplier = s.supplier
+            AND (e.t < s.t OR (e.t = s.t AND e.batch_id < s.batch_id))) AS earlier,
+    EXISTS (SELECT 1 FROM s e WHERE e.supplier = s.supplier
+            AND (e.t > s.t OR (e.t = s.t AND e.batch_id > s.batch_id))) AS later,
+    s.supplier IN (SELECT name FROM supplier_dim WHERE name IS NOT NULL) AS known
+  FROM s)
+SELECT b.batch_id, b.t AS landed_at, count(f.supplier) AS suppliers,
+  count(f.supplier) FILTER (WHERE NOT earlier AND NOT known) AS new_suppliers,
+  count(f.supplier) FILTER (WHERE earlier OR known) AS returning_suppliers,
+  count(f.supplier) FILTER (WHERE NOT later) AS not_seen_again
+FROM b LEFT JOIN f USING (batch_id) GROUP BY b.batch_id, b.t"""
+
 APPROX_DISTINCT_SUPPLIERS = _with_clean(
     "SELECT region, count(*) AS listings, count(DISTINCT supplier) AS suppliers_est FROM clean GROUP BY region")
 

@@ -322,6 +322,11 @@ def late_listing_report(spark, tables_dir):
     return loading.late_listing_report(_raw(spark, tables_dir))
 
 
+def supplier_churn(spark, tables_dir):
+    """Per landed batch: its suppliers, the new, the returning and those no later batch carries."""
+    return loading.supplier_churn(_raw(spark, tables_dir), read_table(spark, tables_dir, "supplier_dim"))
+
+
 def batch_duplicate_rate(spark, tables_dir):
     """Per landed batch: its records, ids, repeats within the batch and ids re-sent from earlier batches."""
     return loading.batch_duplicate_report(_raw(spark, tables_dir))

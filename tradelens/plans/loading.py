@@ -322,3 +322,32 @@ def price_history(base: DataFrame, facts: DataFrame) -> DataFrame:
         "id", F.col("__ord.b").alias("batch_id"), F.col("__ord.t").alias("landed_at"),
         F.col("price").alias("offered_price"), before.alias("price_before"), "price_after",
     ).withColumn("price_change", round_half_away(F.col("price_after") - F.col("price_before"), 2))
+
+
+def supplier_churn(raw: DataFrame, stored_suppliers: DataFrame) -> DataFrame:
+    """Per landed batch, in landing order terms: the distinct supplier names its records
+    carry, how many are new (in no earlier batch and not in the stored supplier dimension),
+    how many return, and how many no later batch carries again. Every batch appears, with
+    zeros when its records name no supplier.
+
+    Suppliers are reduced to one row per (batch, name) before any join, so a supplier named
+    on a large share of the records adds one row per batch.
+    """
+    order = batch_order(raw)
+    per = (raw.where(F.col("supplier").isNotNull()).select("batch_id", "supplier").distinct()
+           .join(order.select("batch_id", "__ord"), "batch_id"))
+    span = per.groupBy("supplier").agg(F.min("__ord").alias("__first"), F.max("__ord").alias("__last"))
+    known = (stored_suppliers.where(F.col("name").isNotNull()).select(F.col("name").alias("supplier"))
+             .distinct().withColumn("__known", F.lit(True)))
+    marked = per.join(span, "supplier").join(known, "supplier", "left")
+    new = (F.col("__first") == F.col("__ord")) & F.col("__known").isNull()
+    counts = marked.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("suppliers"),
+        F.count_if(new).alias("new_suppliers"),
+        F.count_if(~new).alias("returning_suppliers"),
+        F.count_if(F.col("__last") == F.col("__ord")).alias("not_seen_again"),
+    )
+    zero = F.lit(0).cast("long")
+    return order.join(counts, "batch_id", "left").select(
+        "batch_id", "landed_at",
+        *[F.coalesce(c, zero).alias(c) for c in ("suppliers", "new_suppliers", "returning_suppliers", "not_seen_again")])
