@@ -140,3 +140,20 @@ def test_ranked_quantiles_without_groups(spark):
     df = spark.createDataFrame([(float(v),) for v in (7, 1, 3, 3, 10)], "v double")
     row = ranked_quantiles(df, "v", [0.25, 0.5, 0.9], names=["a", "b", "c"], partitions=4).collect()
     assert len(row) == 1 and [row[0]["a"], row[0]["b"], row[0]["c"]] == pytest.approx([3.0, 3.0, 8.8])
+
+
+def test_value_bucket_never_decreases_and_quantiles_span_signs(spark):
+    from tradelens.functions.stats import ranked_quantiles, value_bucket
+
+    values = [float("-inf"), -5e7, -1234.5, -1.0, -1e-9, -0.0, 0.0, 1e-300, 0.5, 1.0, 1.0000001,
+              99.99, 100.0, 12345.678, 5e7, 1e300, float("inf")]
+    values += [float(i) ** 1.5 for i in range(200)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    ordered = df.select("v", value_bucket("v").alias("b")).orderBy("v").collect()
+    buckets = [r["b"] for r in ordered]
+    assert buckets == sorted(buckets)
+    qs = [0.0, 0.05, 0.5, 0.95, 1.0]
+    names = ["a", "b", "c", "d", "e"]
+    got = ranked_quantiles(df.where("abs(v) != 'Infinity'"), "v", qs, names=names, partitions=5).collect()[0]
+    want = df.where("abs(v) != 'Infinity'").agg(F.percentile("v", F.array(*[F.lit(q) for q in qs]))).collect()[0][0]
+    assert [got[n] for n in names] == pytest.approx(list(want))
