@@ -1,0 +1,38 @@
+"""Connected components of a link table by alternating star contraction."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tradelens.llm.texts import staged
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to its smallest neighbour (or itself)."""
+    both = links.union(links.select("b", "a")).toDF("a", "b")
+    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them; links run from large to small."""
+    least = links.groupBy("a").agg(F.min("b").alias("root"))
+    moved = links.join(least, "a").where("b != root").select(F.col("b").alias("a"), F.col("root").alias("b"))
+    return moved.union(least.select("a", "root")).distinct()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``(node, root)`` for every node of ``links(a, b)``; root is the component's smallest node.
+
+    Each round shortens every path to the root, so the rounds grow with the logarithm of the longest
+    chain. A round's links are written to the shared folder, which cuts the lineage. Self-links and
+    repeated links are harmless; nodes without a link to another node are left out.
+    """
+    links = links.toDF("a", "b").where("a != b")
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    seen = None
+    while True:
+        links = staged(_small_star(_large_star(links)), "links")
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == seen:
+            return links.toDF("node", "root")
+        seen = now
