@@ -1,15 +1,18 @@
 """SentencePiece token ids of whole texts from a relational lattice, and texts from ids.
 
-Every distinct word of the corpus is encoded once. Its substrings are joined to the piece table, which gives
-the edges of the word's lattice, and a fold over the edges picks the path: the best sum of scores
-(Viterbi) for a unigram model, merges in order of score for a BPE model. Texts are then put together from
-their words' ids.
+Words that the corpus repeats are encoded once, by Spark: a word's substrings are joined to the piece table,
+which gives the edges of its lattice, and a fold over the edges picks the path: the best sum of scores
+(Viterbi) for a unigram model, merges in order of score for a BPE model. The encoded words are sent to every
+executor, where each text is put together from them. Rare and very long words take the same path where they
+stand, since moving them through the cluster would cost more than the texts themselves.
 """
 
 import heapq
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +27,16 @@ from tradelens.llm.texts import staged
 SPACE = "▁"
 #: Pieces never join text across the starts of these: a run of spaces with its word, or a line break.
 WORD = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
-#: Rows whose distinct words are gathered together (as a power of two).
-GROUP_BITS = 12
-#: Longer words are merged with a heap, since a fold over their edges would take quadratic time.
+#: Words sent to every executor, at most, and how often one batch of texts must repeat them.
+SHARED_WORDS = 100_000
+REPEATS = 8
+#: Longer words are never shared: a fold over their edges would take quadratic time.
 LONG_WORD = 200
+#: Further encoded words that a task remembers.
+REMEMBERED_WORDS = 200_000
 MOST_PIECES = 1_000_000
+#: Cost of a character without a piece.
+UNKNOWN = 1e12
 
 
 @dataclass
@@ -52,6 +60,11 @@ class Pieces:
         settings = ModelProto.FromString(model.serialized_model_proto())
         return cls(texts, [model.get_score(i) for i in ids], usable, byte_ids, settings.trainer_spec.model_type == 2)
 
+    def table(self) -> dict[str, tuple[float, int]]:
+        """Score and id of each piece that text can have."""
+        rows = enumerate(zip(self.texts, self.scores, self.usable))
+        return {text: (score, i) for i, (text, score, usable) in rows if usable}
+
     def __post_init__(self) -> None:
         if len(self.texts) > MOST_PIECES:
             raise ValueError(f"a model of {len(self.texts)} pieces is too large to send to every executor")
@@ -59,22 +72,20 @@ class Pieces:
             raise ValueError("pieces that join words or lines are not supported")
 
 
-def _group_words(keyed: DataFrame) -> DataFrame:
-    """``(part, word)``: the distinct words of each group of rows."""
+def repeated_words(texts: DataFrame, most: int = SHARED_WORDS) -> DataFrame:
+    """``(word)``: up to ``most`` words of ``texts(text)``, those with the most places in batches that repeat them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, words = None, set()
         for batch in batches:
-            for at, text in zip(batch.column("part").to_pylist(), batch.column("text")):
-                if at != part and words:
-                    yield pa.record_batch([np.full(len(words), part), pa.array(words, pa.string())], ["part", "word"])
-                    words = set()
-                part = at
-                words.update(text_words(text.as_py()))
-        if words:
-            yield pa.record_batch([np.full(len(words), part), pa.array(words, pa.string())], ["part", "word"])
+            counts = Counter()
+            for text in batch.column(0):
+                counts.update(text_words(text.as_py()))
+            often = [(word, n) for word, n in counts.items() if n >= REPEATS and len(word) <= LONG_WORD]
+            words, places = zip(*often) if often else ((), ())
+            yield pa.record_batch([pa.array(words, pa.string()), pa.array(places, pa.int64())], ["word", "n"])
 
-    return keyed.select("part", "text").mapInArrow(run, "part long, word string")
+    counts = texts.mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return counts.orderBy(F.desc("n"), "word").limit(most).select("word")
 
 
 def text_words(text: str | None) -> list[str]:
@@ -84,7 +95,7 @@ def text_words(text: str | None) -> list[str]:
 
 def lattice(words: DataFrame, pieces: Pieces) -> DataFrame:
     """``(word, edges)``: for each distinct word the pieces in it, and byte ids for characters without a piece."""
-    rows = [(t, float(s), i) for i, (t, s, ok) in enumerate(zip(pieces.texts, pieces.scores, pieces.usable)) if ok]
+    rows = [(text, float(score), i) for text, (score, i) in pieces.table().items()]
     table = F.broadcast(words.sparkSession.createDataFrame(rows, "piece string, score double, id int"))
     longest = max(len(text) for text, _, _ in rows)
     ahead = F.expr(f"transform(sequence(0, length(word) - 1), s -> substring(word, s + 1, {longest}))")
@@ -96,7 +107,7 @@ def lattice(words: DataFrame, pieces: Pieces) -> DataFrame:
     byte_ids = F.array(*map(F.lit, pieces.byte_ids))
     spelt = F.transform(octets, lambda octet: F.get(byte_ids, F.conv(octet, 16, 10).cast("int")))
     ids = F.when(F.col("id").isNotNull(), F.array("id")).when(F.col("end") == F.col("start") + 1, spelt)
-    edge = F.struct((-F.coalesce("score", F.lit(-1e12))).alias("cost"), "start", "end", ids.alias("ids"))
+    edge = F.struct((-F.coalesce("score", F.lit(-UNKNOWN))).alias("cost"), "start", "end", ids.alias("ids"))
     return split.where("id IS NOT NULL OR end = start + 1").groupBy("word").agg(F.collect_list(edge).alias("edges"))
 
 
@@ -115,6 +126,30 @@ WALKED = """aggregate(sequence(1, length(word)), array(length(word)), (cuts, i)
 
 def merge_word(word: str, pieces: dict[str, tuple[float, int]], byte_ids: list[int]) -> list[int]:
     """Ids of a word by repeated merges of the best-scored, leftmost pair of neighbours."""
+    parts = merged_parts(word, pieces) if len(word) <= LONG_WORD else merged_parts_of_long(word, pieces)
+    ids = []
+    for text in parts:
+        ids += [pieces[text][1]] if text in pieces else [byte_ids[octet] for octet in text.encode()]
+    return ids
+
+
+def merged_parts(word: str, pieces: dict[str, tuple[float, int]]) -> list[str]:
+    """The merged parts of a word, by a search through all neighbours for each merge."""
+    parts, none = list(word), (float("-inf"), 0)
+    scores = [pieces.get(pair, none)[0] for pair in map("".join, pairwise(parts))]
+    while scores and (best := max(scores)) > none[0]:
+        at = scores.index(best)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        del scores[at]
+        if at < len(scores):
+            scores[at] = pieces.get(parts[at] + parts[at + 1], none)[0]
+        if at:
+            scores[at - 1] = pieces.get(parts[at - 1] + parts[at], none)[0]
+    return parts
+
+
+def merged_parts_of_long(word: str, pieces: dict[str, tuple[float, int]]) -> list[str]:
+    """The same for long words: a heap holds the possible merges, so the time grows little faster than the word."""
     after = list(range(1, len(word) + 1))
     before = list(range(-1, len(word) - 1))
     alive = [True] * len(word)
@@ -135,17 +170,46 @@ def merge_word(word: str, pieces: dict[str, tuple[float, int]], byte_ids: list[i
                 before[end] = left
             offer(before[left])
             offer(left)
-    ids = []
-    for start in (at for at, here in enumerate(alive) if here):
-        text = word[start : after[start]]
-        ids += [pieces[text][1]] if text in pieces else [byte_ids[octet] for octet in text.encode()]
-    return ids
+    return [word[start : after[start]] for start, here in enumerate(alive) if here]
+
+
+def best_path(word: str, pieces: dict[str, tuple[float, int]], byte_ids: list[int]) -> list[int]:
+    """Ids of a word along the path with the best sum of scores; characters without a piece become bytes."""
+    longest = max(map(len, pieces))
+    best: list[tuple[float, int]] = [(0.0, 0)]
+    for end in range(1, len(word) + 1):
+        starts = range(max(0, end - longest), end)
+        costs = ((best[at][0] - pieces[word[at:end]][0], at) for at in starts if word[at:end] in pieces)
+        best.append(min(costs, default=(best[end - 1][0] + UNKNOWN, end - 1)))
+    ids: list[list[int]] = []
+    end = len(word)
+    while end:
+        start = best[end][1]
+        text = word[start:end]
+        ids.append([pieces[text][1]] if text in pieces else [byte_ids[octet] for octet in text.encode()])
+        end = start
+    return [i for part in reversed(ids) for i in part]
+
+
+class WordIds(dict):
+    """Ids of words as packed 32-bit numbers; words that are not shared are encoded when they are met."""
+
+    def __init__(self, shared: dict[str, bytes], pieces: Pieces) -> None:
+        super().__init__(shared)
+        self.shared, self.pieces, self.table = shared, pieces, pieces.table()
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) > len(self.shared) + REMEMBERED_WORDS:
+            self.clear()
+            self.update(self.shared)
+        path = merge_word if self.pieces.merges else best_path
+        self[word] = ids = np.array(path(word, self.table, self.pieces.byte_ids), np.int32).tobytes()
+        return ids
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """``(word, ids)`` for distinct ``words``."""
-    short = words.where(F.length("word") <= LONG_WORD) if pieces.merges else words
-    paths = lattice(short, pieces)
+    """``(word, ids)`` for distinct ``words``, by a fold over each word's lattice."""
+    paths = lattice(words, pieces)
     if pieces.merges:
         paths = paths.withColumn("cuts", F.expr(MERGED))
     else:
@@ -154,55 +218,34 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
         """flatten(transform(slice(cuts, 1, size(cuts) - 1), (s, i) ->
             filter(edges, e -> e.start = s AND e.end = cuts[i + 1])[0].ids))"""
     )
-    encoded = paths.select("word", ids.alias("ids"))
-    if not pieces.merges:
-        return encoded
-    table = {t: (s, i) for i, (t, s, ok) in enumerate(zip(pieces.texts, pieces.scores, pieces.usable)) if ok}
-    byte_ids = pieces.byte_ids
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [merge_word(word, table, byte_ids) for word in batch.column(0).to_pylist()]
-            yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["word", "ids"])
-
-    return encoded.union(words.where(F.length("word") > LONG_WORD).mapInArrow(run, "word string, ids array<int>"))
+    return paths.select("word", ids.alias("ids"))
 
 
 def encode(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, token_ids)`` for every row of ``docs``, over the whole text.
 
     A null text has null ids, an empty one none. Repeated rows each get a row; other columns are ignored.
-    ``docs`` is read twice and must list its rows in the same order both times, as stored tables do; a word that
-    only the second reading meets is an error.
     """
-    keyed = docs.select(
-        F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
-        F.shiftright(F.monotonically_increasing_id(), GROUP_BITS).alias("part"),
-    )
-    words = staged(_group_words(keyed), "words")
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     # A word is small but brings many edges, so its partitions are not to be merged by their size.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = words.select("word").repartition(tasks, "word").distinct()
-    encoded = words.join(encode_words(distinct, pieces), "word")
-
-    def whole(key: tuple, texts: pa.Table, known: pa.Table) -> pa.Table:
-        number = {word: at for at, word in enumerate(known["word"].to_pylist())}
-        ids = known["ids"].combine_chunks()
-        flat, starts = ids.flatten().to_numpy(), np.cumsum([0, *ids.value_lengths().to_pylist()])
-        lengths, values = [], []
-        for text in texts["text"]:
-            spots = text_words(text.as_py())
-            codes = np.fromiter(map(number.__getitem__, spots), np.int64, len(spots))
-            sizes = starts[codes + 1] - starts[codes]
-            shift = np.repeat(starts[codes] - np.cumsum(sizes) + sizes, sizes)
-            values.append(flat[shift + np.arange(len(shift))])
-            lengths.append(len(shift))
-        offsets = np.cumsum([0, *lengths]).astype(np.int32)
-        mask = texts["text"].combine_chunks().is_null()
-        tokens = pa.ListArray.from_arrays(pa.array(offsets), np.concatenate(values).astype(np.int32), mask=mask)
-        return pa.table([texts["doc_id"], tokens], ["doc_id", "token_ids"])
-
-    return keyed.groupBy("part").cogroup(encoded.groupBy("part")).applyInArrow(whole, "doc_id long, token_ids array<int>")
+    words = staged(repeated_words(texts.select("text")), "words").repartition(tasks, "word")
+    known = encode_words(words, pieces).collect()  # SHARED_WORDS rows at most
+    shared = {row.word: np.array(row.ids, np.int32).tobytes() for row in known}
+    sent = docs.sparkSession.sparkContext.broadcast((shared, pieces))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = WordIds(*sent.value)
+        for batch in batches:
+            found = [b"".join(map(ids.__getitem__, text_words(text.as_py()))) for text in batch.column("text")]
+            offsets = np.cumsum([0, *map(len, found)]) // 4
+            values = np.frombuffer(b"".join(found), np.int32)
+            tokens = pa.ListArray.from_arrays(
+                pa.array(offsets.astype(np.int32)), pa.array(values), mask=batch.column("text").is_null()
+            )
+            yield pa.record_batch([batch.column("doc_id"), tokens], ["doc_id", "token_ids"])
+
+    return texts.mapInArrow(run, "doc_id long, token_ids array<int>")
 
 
 def decode(tokens: DataFrame, pieces: Pieces, tokens_col: str = "token_ids", text_col: str = "text") -> DataFrame:
