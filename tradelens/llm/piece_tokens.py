@@ -33,7 +33,7 @@ REPEATS = 8
 #: Longer words are never shared: a fold over their edges would take quadratic time.
 LONG_WORD = 200
 #: Further encoded words that a task remembers.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 100_000
 MOST_PIECES = 1_000_000
 #: Cost of a character without a piece.
 UNKNOWN = 1e12
@@ -80,7 +80,7 @@ def repeated_words(texts: DataFrame, most: int = SHARED_WORDS) -> DataFrame:
             counts = Counter()
             for text in batch.column(0):
                 counts.update(text_words(text.as_py()))
-            often = [(word, n) for word, n in counts.items() if n >= REPEATS and len(word) <= LONG_WORD]
+            often = [(word, n) for word, n in counts.items() if n >= REPEATS and 0 < len(word) <= LONG_WORD]
             words, places = zip(*often) if often else ((), ())
             yield pa.record_batch([pa.array(words, pa.string()), pa.array(places, pa.int64())], ["word", "n"])
 
@@ -89,8 +89,16 @@ def repeated_words(texts: DataFrame, most: int = SHARED_WORDS) -> DataFrame:
 
 
 def text_words(text: str | None) -> list[str]:
-    """The words of a text as the model sees it: with a leading space, and spaces written as a mark."""
-    return WORD.findall(f"{SPACE}{text.replace(' ', SPACE)}") if text else []
+    """The words of a text as the model sees it: with a leading space, and spaces written as a mark.
+
+    Some may be empty.
+    """
+    if not text:
+        return []
+    text = f" {text}"
+    if "  " in text or SPACE in text or "\0" in text:
+        return WORD.findall(text.replace(" ", SPACE))
+    return text.replace(" ", f"\0{SPACE}").replace("\n", "\0\n\0").split("\0")  # the same, but faster
 
 
 def lattice(words: DataFrame, pieces: Pieces) -> DataFrame:
@@ -139,12 +147,12 @@ def merged_parts(word: str, pieces: dict[str, tuple[float, int]]) -> list[str]:
     scores = [pieces.get(pair, none)[0] for pair in map("".join, pairwise(parts))]
     while scores and (best := max(scores)) > none[0]:
         at = scores.index(best)
-        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        parts[at] = joined = parts[at] + parts.pop(at + 1)
         del scores[at]
         if at < len(scores):
-            scores[at] = pieces.get(parts[at] + parts[at + 1], none)[0]
+            scores[at] = pieces.get(joined + parts[at + 1], none)[0]
         if at:
-            scores[at - 1] = pieces.get(parts[at - 1] + parts[at], none)[0]
+            scores[at - 1] = pieces.get(parts[at - 1] + joined, none)[0]
     return parts
 
 
