@@ -48,7 +48,7 @@ def letter_trigrams(octets: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray
     ends = np.concatenate([[0], np.cumsum(keep)])[offsets]
     letters = letters[keep].astype(np.int32)
     codes = (letters[:-2] * 1009 + letters[1:-1] * 31 + letters[2:]) * 40503 >> 6 & (FEATURES - 1)
-    return codes, np.stack([ends[:-1], np.maximum(ends[:-1], ends[1:] - 2)])
+    return codes, np.minimum([ends[:-1], np.maximum(ends[:-1], ends[1:] - 2)], len(codes))
 
 
 def has_letter(text: bytes) -> bool:
