@@ -14,6 +14,10 @@ DEVANAGARI_DIGITS = "०१२३४५६७८९"
 ASCII_DIGITS = "0123456789"
 
 
+#: Values from here on are left out of decimal sums.
+DECIMAL_LIMIT = 1e18
+
+
 def coerce_number(c) -> Column:
     """Text trimmed of whitespace and read as a decimal number; anything else, and NaN, is NULL.
 
@@ -50,9 +54,18 @@ def exact_mean(c, digits: int) -> Column:
     """Mean rounded to ``digits`` decimals, halves away from zero, summed exactly.
 
     Values are summed as decimals, so the result does not depend on the order in which
-    partitions are added up and a mean lying exactly on a half rounds the same every time.
+    partitions are added up and a mean lying exactly on a half rounds the same every time. Only
+    a group with a value from ``DECIMAL_LIMIT`` on, which no decimal sum can hold safely, is
+    averaged in double precision.
     """
-    return F.round(F.avg(col_of(c).cast("decimal(38,9)")), digits).cast("double")
+    exact = F.round(F.avg(exact_value(c)), digits).cast("double")
+    return F.when(F.max(F.abs(col_of(c))) >= DECIMAL_LIMIT, F.round(F.avg(c), digits)).otherwise(exact)
+
+
+def exact_value(c) -> Column:
+    """The value as a decimal for exact sums, NULL from ``DECIMAL_LIMIT`` on."""
+    value = col_of(c)
+    return F.when(F.abs(value) < DECIMAL_LIMIT, value).try_cast("decimal(38,9)")
 
 
 def exact_ratio_mean(total, count, digits: int) -> Column:

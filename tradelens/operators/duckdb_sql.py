@@ -571,7 +571,7 @@ SELECT category, CAST(p AS INTEGER) AS page, url, substr(md5(url), 1, 14) AS uid
   FROM (SELECT DISTINCT category FROM search_pages WHERE category IS NOT NULL), range(1, {D.FRONTIER_PAGES + 1}) t(p))"""
 
 _PAGE_OUTCOMES = f"""
-SELECT url, {_UID} AS uid, any_value(category) AS category, count(DISTINCT fetched_at) AS fetches,
+SELECT url, {_UID} AS uid, any_value(category) AS category, count(DISTINCT (fetched_at, html)) AS fetches,
   bool_or(html IS NOT NULL) AS fetched_ok, {_UID} IN (SELECT uid FROM seen_urls) AS seen
 FROM search_pages GROUP BY url"""
 

@@ -65,6 +65,10 @@ class _TreeBuilder(HTMLParser):
         if node is not None and node.parent is not None:
             self.current = node.parent
 
+    def parse_marked_section(self, i, report=1):
+        """Skips ``<![...]>`` like a comment, as browsers do, whatever it holds."""
+        return self.parse_bogus_comment(i)
+
     def handle_data(self, data):
         self.current.children.append(data)
 

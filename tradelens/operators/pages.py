@@ -44,7 +44,7 @@ def page_outcomes(pages: DataFrame, seen: DataFrame) -> DataFrame:
     """One row per distinct url: uid, category, fetches, fetched_ok and whether it was seen."""
     per_url = pages.groupBy("url").agg(
         F.first("category", ignorenulls=True).alias("category"),
-        F.countDistinct("fetched_at").alias("fetches"),
+        F.countDistinct(F.struct("fetched_at", "html")).alias("fetches"),
         F.bool_or(F.col("html").isNotNull()).alias("fetched_ok"),
     ).withColumn("uid", url_uid())
     marks = seen.select("uid").distinct().withColumn("seen", F.lit(True))
@@ -102,7 +102,7 @@ def page_cards(pages: DataFrame, card_selectors=None, field_selectors=None) -> D
 
     fetched = (pages.where(F.col("html").isNotNull())
                .select("url", "fetched_at", "category", "html")
-               .dropDuplicates(["url", "fetched_at"]))
+               .distinct())
     return fetched.mapInPandas(cards, CARD_SCHEMA)
 
 

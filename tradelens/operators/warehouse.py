@@ -48,7 +48,7 @@ def supplier_dimension(clean: DataFrame, load_date, keys=()) -> DataFrame:
         hash_id("supplier").alias("supplier_id"),
         F.col("supplier").alias("name"),
         "city", "state", "region", "rating", "response_rate_pct",
-        F.round("years_in_business", 0).cast("int").alias("years_in_business"),
+        F.round("years_in_business", 0).try_cast("int").alias("years_in_business"),
         "supplier_maturity", "certification",
         _date(load_date).alias("first_seen"),
         _date(load_date).alias("last_seen"),
@@ -175,11 +175,3 @@ def ingestion_audit(load_runs: DataFrame) -> DataFrame:
         F.col("__last.finished_at").alias("last_finished_at"),
         F.coalesce("loaded", F.lit(False)).alias("loaded"),
     )
-
-
-def latest_run_rows(audit: DataFrame) -> DataFrame:
-    """The audit as one row per run_id: appended status rows supersede earlier ones."""
-    return audit.groupBy("run_id").agg(
-        F.max_by(F.struct(*[c for c in audit.columns if c != "run_id"]),
-                 F.struct(F.coalesce("finished_at", "started_at"), F.col("status") != "running")).alias("__r")
-    ).select("run_id", *[F.col(f"__r.{c}").alias(c) for c in audit.columns if c != "run_id"])

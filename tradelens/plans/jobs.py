@@ -271,14 +271,13 @@ def top_suppliers(spark, tables_dir, load_date=LOAD_DATE, load_time=LOAD_TIME):
     return views.top_suppliers(products, suppliers)
 
 
-# The ad-hoc question the warehouse documentation asks: priced listings and mean USD price
-# per category and region.
+# Which regions list above the mean price of all regions, and their share of all listings.
 EXAMPLE_SQL = """
-SELECT category_label, region, COUNT(*) AS listings, ROUND(AVG(price_usd), 2) AS avg_usd
-FROM products
-WHERE price IS NOT NULL
-GROUP BY ALL
-ORDER BY listings DESC, category_label, region
+SELECT region, total_listings, avg_price_inr,
+       ROUND(100 * total_listings / SUM(total_listings) OVER (), 1) AS listings_pct
+FROM v_region_summary
+WHERE avg_price_inr > (SELECT AVG(avg_price_inr) FROM v_region_summary)
+ORDER BY avg_price_inr DESC, region
 """
 
 

@@ -208,8 +208,8 @@ def run_batches(warehouse: Warehouse, raw: DataFrame, responses: DataFrame, look
         run_id.alias("run_id"), "batch_id", F.lit(source).alias("source"),
         F.lit(started).cast("timestamp_ntz").alias("started_at"),
         F.lit(_now()).cast("timestamp_ntz").alias("finished_at"),
-        F.col("rows_out").cast("int").alias("records_in"),
-        F.col("records_out").cast("int").alias("records_out"),
+        F.col("rows_out").cast("long").alias("records_in"),
+        F.col("records_out").cast("long").alias("records_out"),
         F.lit("success").alias("status"),
     )
     warehouse.append_audit(audit)

@@ -8,7 +8,7 @@ their own questions in Spark SQL.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions.numbers import exact_mean, exact_ratio_mean, round_half_away
+from tradelens.functions.numbers import DECIMAL_LIMIT, exact_mean, exact_ratio_mean, exact_value, round_half_away
 from tradelens.functions.stats import with_quantiles
 
 
@@ -46,28 +46,28 @@ def region_summary(products: DataFrame) -> DataFrame:
 SUPPLIER_PROFILE = ["name", "city", "state", "rating", "response_rate_pct", "years_in_business"]
 
 
-def top_suppliers(products: DataFrame, suppliers: DataFrame, n: int = 10) -> DataFrame:
-    """Suppliers ranked by their number of listings, with profile and mean price (2 dp).
+def top_suppliers(products: DataFrame, suppliers: DataFrame, n: int | None = 10) -> DataFrame:
+    """Suppliers ranked by their number of listings, with profile and mean price (2 dp); all without ``n``.
 
     Products are first counted per supplier_id (map-side partial aggregation absorbs a supplier
     holding many listings), so the join to the dimension carries one row per supplier.
     """
     per_supplier = products.groupBy("supplier_id").agg(
         F.count(F.lit(1)).alias("__n"),
-        F.sum(F.col("price").cast("decimal(38,9)")).alias("__sum"),
+        F.sum(exact_value("price")).alias("__sum"),
+        F.sum("price").alias("__rough"),
+        F.max(F.abs("price")).alias("__most"),
         F.count("price").alias("__priced"),
     )
     joined = per_supplier.join(suppliers.select("supplier_id", *SUPPLIER_PROFILE), "supplier_id")
     grouped = joined.groupBy(*SUPPLIER_PROFILE).agg(
         F.sum("__n").alias("listing_count"),
-        exact_ratio_mean(F.sum("__sum"), F.sum("__priced"), 2).alias("avg_price"),
+        F.when(F.max("__most") >= DECIMAL_LIMIT, F.round(F.try_divide(F.sum("__rough"), F.sum("__priced")), 2))
+        .otherwise(exact_ratio_mean(F.sum("__sum"), F.sum("__priced"), 2)).alias("avg_price"),
         F.min("supplier_id").alias("__id"),
     )
-    return (
-        grouped.orderBy(F.desc("listing_count"), F.asc("name"), F.asc("__id"))
-        .limit(n)
-        .select(*SUPPLIER_PROFILE, "listing_count", "avg_price")
-    )
+    ranked = grouped.orderBy(F.desc("listing_count"), F.asc("name"), F.asc("__id"))
+    return (ranked if n is None else ranked.limit(n)).select(*SUPPLIER_PROFILE, "listing_count", "avg_price")
 
 
 def category_region_usd(products: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def register_views(products: DataFrame, suppliers: DataFrame, audit: DataFrame =
         audit.createOrReplaceTempView("ingestion_runs")
     category_summary(products).createOrReplaceTempView("v_category_summary")
     region_summary(products).createOrReplaceTempView("v_region_summary")
-    top_suppliers(products, suppliers, n=1 << 30).createOrReplaceTempView("v_top_suppliers")
+    top_suppliers(products, suppliers, n=None).createOrReplaceTempView("v_top_suppliers")
 
 
 def warehouse_sql(sql: str, products: DataFrame, suppliers: DataFrame, audit: DataFrame = None) -> DataFrame:

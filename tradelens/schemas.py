@@ -66,7 +66,7 @@ PRODUCT_FACT = _schema([
 
 LOAD_RUNS = _schema([
     ("run_id", S), ("batch_id", S), ("source", S), ("started_at", TS), ("finished_at", TS),
-    ("records_in", I), ("records_out", I), ("status", S),
+    ("records_in", L), ("records_out", L), ("status", S),
 ])
 
 SEARCH_PAGES = _schema([("url", S), ("category", S), ("html", S), ("fetched_at", TS)])

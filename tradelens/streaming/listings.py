@@ -110,14 +110,17 @@ def run_warehouse_merge(spark: SparkSession, landing_dir: str, warehouse, respon
 
     A micro-batch applies only batches this stream (``source``) has not recorded as loaded,
     in landing order, then records them; a batch replayed after a restart is therefore never
-    applied twice.
+    applied twice. All files of a batch must have landed before the stream starts on it.
     """
     from tradelens.plans import loading
 
     def apply(micro: DataFrame, epoch: int) -> None:
         audit = warehouse.audit()
         done = audit.where((F.col("status") == "success") & (F.col("source") == source)).select("batch_id")
-        todo = micro.join(done, "batch_id", "left_anti")
+        arrived = micro.select("batch_id").distinct().join(done, "batch_id", "left_anti")
+        # A batch can have several files; its first one brings in the whole batch.
+        landed = spark.read.schema(RAW_LISTING).parquet(landing_dir)
+        todo = landed.join(arrived, "batch_id", "left_semi")
         if todo.isEmpty():
             return
         loading.run_batches(warehouse, todo, responses, lookups, run_tag=f"epoch{epoch}", source=source)
