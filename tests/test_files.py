@@ -6,7 +6,7 @@ from tradelens.schemas import RAW_LISTING
 from tradelens.sources.files import land_batches, read_csv, read_landed_batches, write_csv
 
 # Made-up text chosen to stress quoting: commas, quotes, line breaks, no-break and padded spaces.
-AWKWARD = ['a, "quoted" value', "line\nbreak\r\nmore", "no break", "1K–10K", "मशीन", "", None, "  padded  ", "\\N"]
+AWKWARD = ['a, "quoted" value', "line\nbreak\r\nmore", "no break", "1K–10K", "मशीन", "", None, "  padded  ", "\\N", "\\\\N", "\\"]
 
 
 def test_csv_round_trip_keeps_values(spark, tmp_path):
@@ -16,10 +16,7 @@ def test_csv_round_trip_keeps_values(spark, tmp_path):
     write_csv(df, path)
     write_csv(df, path)
     back = read_csv(spark, path, df.schema)
-    got = sorted(back.collect())
-    want = sorted(df.collect())
-    # The CSV null marker itself is the one text value that cannot be told apart from NULL.
-    assert [r for r in got if r.seq != 8] == [r for r in want if r.seq != 8]
+    assert sorted(back.collect()) == sorted(df.collect())
 
 
 def test_landed_batches_round_trip_and_quarantine(spark, tmp_path):
