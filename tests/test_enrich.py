@@ -23,13 +23,16 @@ def test_rates_fall_back_per_key_and_take_latest(spark):
         ("html", "fx", 0, "<html><body>503</body></html>"),
         ("null", "fx", 0, None),
         ("array", "fx", 0, '[{"result": "success", "rates": {"USD": 1}}]'),
+        ("text_rate", "fx", 0, '{"result": "success", "rates": {"USD": "0.5", "EUR": 1}}'),
+        ("trailing", "fx", 0, '{"result": "success", "rates": {"USD": 0.5}} oops'),
     ])
     batches = spark.createDataFrame([(b,) for b in ["good", "usd_only", "error", "truncated", "html", "null",
-                                                     "array", "absent"]], "batch_id string")
+                                                     "array", "text_rate", "trailing", "absent"]], "batch_id string")
     got = {r.batch_id: (r.usd_rate, r.eur_rate, r.from_service) for r in E.resolve_fx_rates(batches, resp).collect()}
     assert got == {
         "good": (0.02, 0.01, True), "usd_only": (0.013, 0.011, True), "error": (0.012, 0.011, False),
         "truncated": (0.012, 0.011, False), "html": (0.012, 0.011, False), "null": (0.012, 0.011, False),
+        "text_rate": (0.012, 1.0, True), "trailing": (0.012, 0.011, False),
         "array": (0.012, 0.011, False), "absent": (0.012, 0.011, False),
     }
 
@@ -41,12 +44,14 @@ def test_country_context(spark):
         ("empty", "geo", 0, "[]"),
         ("object", "geo", 0, '{"region": "Mars", "subregion": "Crater"}'),
         ("bad", "geo", 0, '[{"region": '),
+        ("mixed", "geo", 0, '[{"region": "Europe", "subregion": 5}, "oops"]'),
+        ("trailing", "geo", 0, '[{"region": "Europe"}] oops'),
     ])
-    batches = spark.createDataFrame([(b,) for b in ["ok", "no_sub", "empty", "object", "bad", "absent"]], "batch_id string")
+    batches = spark.createDataFrame([(b,) for b in ["ok", "no_sub", "empty", "object", "bad", "mixed", "trailing", "absent"]], "batch_id string")
     got = {r.batch_id: (r.country_region, r.country_subregion) for r in E.country_context(batches, resp).collect()}
     fb = ("Asia", "Southern Asia")
     assert got == {"ok": ("Europe", "Western Europe"), "no_sub": ("Asia", "Southern Asia"), "empty": fb,
-                   "object": fb, "bad": fb, "absent": fb}
+                   "object": fb, "bad": fb, "mixed": ("Europe", "Southern Asia"), "trailing": fb, "absent": fb}
 
 
 def test_related_keywords_payloads(spark):
@@ -57,11 +62,13 @@ def test_related_keywords_payloads(spark):
         ("error obj", '{"error": "quota exceeded"}', T0),
         ("html page", "<html><body>429</body></html>", T0),
         ("null body", None, T0),
+        ("mixed items", '["x", {"word": "a"}, null, {"word": 5}, {"word": "b"}]', T0),
+        ("trailing text", '[{"word": "a"}] oops', T0),
     ], "query string, payload string, fetched_at timestamp_ntz")
-    titles = ["Heavy Duty Lathe", "Empty List", "Error Obj", "HTML Page", "Null Body", "No Match Here", "LED", None]
+    titles = ["Heavy Duty Lathe", "Empty List", "Error Obj", "HTML Page", "Null Body", "Mixed Items", "Trailing Text", "No Match Here", "LED", None]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(titles)], "seq long, title string")
     got = [r.related_keywords for r in E.related_keywords(df, lookups).orderBy("seq").collect()]
-    assert got == ["a, b c", "", "", "", "", "", "", ""]
+    assert got == ["a, b c", "", "", "", "", "a, b", "", "", "", ""]
 
 
 def test_enrichment_keeps_every_row_and_converts(spark):

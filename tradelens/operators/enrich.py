@@ -17,9 +17,32 @@ from tradelens.functions.text import WS
 
 NOT_WS = "[^" + WS[1:]
 
-RATE_BODY = "struct<result:string, rates:map<string,string>>"
-COUNTRY_BODY = "array<struct<region:string, subregion:string>>"
-KEYWORD_BODY = "array<map<string,string>>"
+
+def json_value(body) -> F.Column:
+    """``body`` as a variant if all of it is one JSON value, else NULL.
+
+    The text is parsed as the first item of a longer array, since a parser stops at the end of the
+    first value and would miss text after it. An object that repeats a key is not valid.
+    """
+    items = json_items(F.try_parse_json(F.concat(F.lit("["), body, F.lit(", null]"))))
+    return F.when(F.size(items) == 2, F.get(items, F.lit(0)))
+
+
+def json_items(value) -> F.Column:
+    """The items of a variant array; NULL for any other value."""
+    return F.try_variant_get(value, "$", "array<variant>")
+
+
+def json_string(value, path: str) -> F.Column:
+    """The string at ``path``; NULL if there is none or it is of another type."""
+    found = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+    return F.when(found == "STRING", F.try_variant_get(value, path, "string"))
+
+
+def json_number(value, path: str) -> F.Column:
+    """The number at ``path`` as a double; NULL if there is none or it is of another type."""
+    found = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+    return F.when(found.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get(value, path, "double"))
 
 
 def latest_responses(responses: DataFrame) -> DataFrame:
@@ -52,18 +75,15 @@ def batch_rates_from(latest: DataFrame,
     A success body supplies each rate present as a number; a missing rate falls back alone.
     Any other body gives both fallbacks. The JSON is parsed once per batch, not per listing.
     """
-    body = F.col("body")
-    parsed = F.from_json(body, RATE_BODY)
-    success = F.coalesce(
-        F.json_object_keys(body).isNotNull() & (parsed["result"] == "success"), F.lit(False)
-    )
+    kept = [c for c in latest.columns if c not in ("batch_id", "body")]
+    parsed = F.col("__json")
+    success = F.coalesce(json_string(parsed, "$.result") == "success", F.lit(False))
 
     def rate(code, fallback):
-        value = F.try_element_at(parsed["rates"], F.lit(code)).try_cast("double")
-        return F.when(success & value.isNotNull() & ~F.isnan(value), value).otherwise(F.lit(fallback))
+        return F.coalesce(F.when(success, json_number(parsed, f"$.rates.{code}")), F.lit(fallback))
 
-    return latest.select(
-        "batch_id", *[c for c in latest.columns if c not in ("batch_id", "body")],
+    return latest.withColumn("__json", json_value(F.col("body"))).select(
+        "batch_id", *kept,
         rate("USD", usd_fallback).alias("usd_rate"),
         rate("EUR", eur_fallback).alias("eur_rate"),
         success.alias("from_service"),
@@ -90,13 +110,11 @@ def batch_country(responses: DataFrame) -> DataFrame:
 
 def batch_country_from(latest: DataFrame, keep=()) -> DataFrame:
     """Country context from (batch_id, body) country responses, with fallbacks per key."""
-    body = F.col("body")
-    is_list = F.coalesce(F.json_array_length(body) > 0, F.lit(False))
-    first = F.try_element_at(F.from_json(body, COUNTRY_BODY), F.lit(1))
-    return latest.select(
+    first = F.get(json_items(json_value(F.col("body"))), F.lit(0))
+    return latest.withColumn("__first", first).select(
         "batch_id", *keep,
-        F.coalesce(F.when(is_list, first["region"]), F.lit(D.FALLBACK_COUNTRY_REGION)).alias("country_region"),
-        F.coalesce(F.when(is_list, first["subregion"]), F.lit(D.FALLBACK_COUNTRY_SUBREGION)).alias("country_subregion"),
+        F.coalesce(json_string(F.col("__first"), "$.region"), F.lit(D.FALLBACK_COUNTRY_REGION)).alias("country_region"),
+        F.coalesce(json_string(F.col("__first"), "$.subregion"), F.lit(D.FALLBACK_COUNTRY_SUBREGION)).alias("country_subregion"),
     )
 
 
@@ -160,15 +178,11 @@ def keyword_answers(lookups: DataFrame) -> DataFrame:
     latest = lookups.groupBy("query").agg(
         F.max(F.struct("fetched_at", "payload"))["payload"].alias("payload")
     )
-    payload = F.col("payload")
-    is_list = F.json_array_length(payload).isNotNull()
-    items = F.from_json(payload, KEYWORD_BODY)
-    words = F.filter(
-        F.transform(items, lambda m: F.try_element_at(m, F.lit("word"))), lambda w: w.isNotNull()
-    )
+    items = json_items(json_value(F.col("payload")))
+    words = F.transform(items, lambda item: json_string(item, "$.word"))  # array_join skips NULLs
     return latest.select(
         "query",
-        F.coalesce(F.when(is_list, F.array_join(words, ", ")), F.lit("")).alias("related_keywords"),
+        F.coalesce(F.array_join(words, ", "), F.lit("")).alias("related_keywords"),
     )
 
 
