@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tradelens.operators import warehouse as W
@@ -81,6 +82,18 @@ def test_load_batch_twice_adds_nothing(spark, small, tmp_path):
     assert os.path.isdir(os.path.join(root, "lake")) and os.path.isdir(os.path.join(root, "csv"))
 
 
+def test_failed_load_is_recorded(spark, small, tmp_path, monkeypatch):
+    def full_disk(*_):
+        raise OSError("disk full")
+
+    root = str(tmp_path / "wh")
+    monkeypatch.setattr(loading.Warehouse, "quarantine", full_disk)
+    with pytest.raises(OSError, match="disk full"):
+        jobs.load_batch(spark, small, warehouse_root=root, run_id="r-test-0003")
+    audit = {r.run_id: r.status for r in jobs.open_warehouse(spark, small, root).audit().collect()}
+    assert audit["r-test-0003"] == "failed"
+
+
 def test_returned_products_match_pure_upsert(spark, small, tmp_path):
     loaded = jobs.load_batch(spark, small, warehouse_root=str(tmp_path / "wh"))
     pure = jobs.upsert_products(spark, small)

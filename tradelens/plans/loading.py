@@ -17,6 +17,7 @@ from tradelens import defaults as D
 from tradelens.functions.ids import hash_id
 from tradelens.functions.numbers import exact_mean, percent, round_half_away
 from tradelens.operators.clean import enrich_then_clean
+from tradelens.functions.times import utc_instant
 from tradelens.operators.warehouse import (
     PRODUCT_COLUMNS,
     SUPPLIER_COLUMNS,
@@ -50,7 +51,8 @@ def load_batch(warehouse: Warehouse, clean: DataFrame, run_id: str, load_date, l
     clean CSV, append the lake, quarantine rows breaking a product constraint, upsert the
     supplier dimension and the product fact as new table versions, and record success with
     the rows read and the product table's total. Loading the same rows again adds no
-    product or supplier row.
+    product or supplier row. A load that raises is recorded as failed, and the error goes on
+    to the caller.
     """
     spark = clean.sparkSession
     started = _now()
@@ -61,16 +63,19 @@ def load_batch(warehouse: Warehouse, clean: DataFrame, run_id: str, load_date, l
     records_in = rows.count()
     warehouse.append_audit(audit_row(spark, run_id, batch_id, source, started, None, records_in, None, "running"))
 
-    warehouse.write_csv(rows)
-    warehouse.append_lake(rows, run_id)
-    warehouse.quarantine(rows.where(~valid_products(rows)), run_id)
-    suppliers = upsert_suppliers(warehouse.suppliers(), supplier_dimension(rows, load_date))
-    products = upsert_products(warehouse.products(), build_product_fact(rows, load_time))
-    warehouse.write_version("suppliers", suppliers)
-    warehouse.write_version("products", products)
-
-    loaded = warehouse.products()
-    total = loaded.count()
+    try:
+        warehouse.write_csv(rows)
+        warehouse.append_lake(rows, run_id)
+        warehouse.quarantine(rows.where(~valid_products(rows)), run_id)
+        suppliers = upsert_suppliers(warehouse.suppliers(), supplier_dimension(rows, load_date))
+        products = upsert_products(warehouse.products(), build_product_fact(rows, load_time))
+        warehouse.write_version("suppliers", suppliers)
+        warehouse.write_version("products", products)
+        loaded = warehouse.products()
+        total = loaded.count()
+    except Exception:
+        warehouse.append_audit(audit_row(spark, run_id, batch_id, source, started, _now(), records_in, None, "failed"))
+        raise
     warehouse.append_audit(audit_row(spark, run_id, batch_id, source, started, _now(), records_in, total, "success"))
     return loaded
 
@@ -263,8 +268,8 @@ def resume_loads(warehouse: Warehouse, raw: DataFrame, responses: DataFrame, loo
 def late_listing_report(raw: DataFrame, late_after_hours: float = D.LATE_AFTER_HOURS) -> DataFrame:
     """Per batch: landing time, records, records scraped more than ``late_after_hours`` before
     landing, and the largest lag in hours."""
-    lag_hours = (F.unix_micros(F.col("landed_at").cast("timestamp"))
-                 - F.unix_micros(F.col("scraped_at").cast("timestamp"))) / F.lit(3.6e9)
+    lag_hours = (F.unix_micros(utc_instant(F.col("landed_at")))
+                 - F.unix_micros(utc_instant(F.col("scraped_at")))) / F.lit(3.6e9)
     return raw.groupBy("batch_id").agg(
         F.min("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("rows"),

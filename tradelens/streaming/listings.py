@@ -15,6 +15,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tradelens.functions.numbers import coerce_number
+from tradelens.functions.times import utc_instant, utc_wall_clock
 from tradelens.operators.clean import category_label
 from tradelens.schemas import RAW_LISTING
 
@@ -70,16 +71,16 @@ def hourly_category_counts(stream: DataFrame, lateness: str = "30 days") -> Data
     """Records and priced records per category label and hour of scraped_at, accepting
     records up to ``lateness`` behind the latest event time seen.
 
-    Watermarks need a session-zone timestamp, so scraped_at is read in the session time zone
-    (run the session in UTC so hours align with the stored wall-clock times).
+    Watermarks need an instant, so scraped_at is read as UTC; hours align with the stored
+    wall-clock times in any session time zone.
     """
     priced = coerce_number("price").isNotNull()
     return (
-        stream.withColumn("__event", F.col("scraped_at").cast("timestamp"))
+        stream.withColumn("__event", utc_instant(F.col("scraped_at")))
         .withWatermark("__event", lateness)
         .groupBy(F.window("__event", "1 hour").alias("w"), category_label("category").alias("category_label"))
         .agg(F.count(F.lit(1)).alias("n"), F.count_if(priced).alias("priced"))
-        .select("category_label", F.col("w.start").cast("timestamp_ntz").alias("window_start"), "n", "priced")
+        .select("category_label", utc_wall_clock(F.col("w.start")).alias("window_start"), "n", "priced")
     )
 
 
