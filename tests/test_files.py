@@ -34,10 +34,10 @@ def test_landed_batches_round_trip_and_quarantine(spark, tmp_path):
     assert quarantine.count() == 0
     # A made-up corrupted line and a record without seq land in quarantine, not the output.
     with open(f"{path}/batch_id=b0/extra.json", "w", encoding="utf-8") as fh:
-        fh.write('{"seq": 99, "title": "broken\n{"title": "no seq"}\n')
+        fh.write('{"seq": 99, "title": "broken\n{"title": "no seq", "unknown": [1]}\n')
     records, quarantine = read_landed_batches(spark, path, RAW_LISTING)
     assert records.count() == len(AWKWARD)
-    assert quarantine.count() == 2
+    assert sorted(r.text for r in quarantine.collect()) == ['{"seq": 99, "title": "broken', '{"title": "no seq", "unknown": [1]}']
 
 
 def test_hot_batch_lands_in_several_ordered_files(spark, tmp_path):
@@ -87,3 +87,16 @@ def test_json_array_batches_keep_order_and_quarantine_bad_files(spark, tmp_path)
     assert places[first_b2 + 1:] == [(1 << 32) + i for i in range(1, len(AWKWARD) - first_b2)]
     bad = quarantine.collect()
     assert len(bad) == 1 and bad[0]["file"].endswith("b3.json")
+
+
+def test_export_without_the_partition_column_is_flat(spark, small, tmp_path):
+    from tradelens.plans import jobs
+
+    root = str(tmp_path)
+    clean = sorted(map(str, jobs.clean_listings(spark, small).collect()))
+    for _ in range(2):
+        assert sorted(map(str, jobs.flat_parquet_export(spark, small, export_dir=root).collect())) == clean
+    assert not (tmp_path / "lake").exists()
+    jobs.flat_parquet_export(spark, small, "category", root)
+    assert (tmp_path / "lake").exists()
+    assert spark.read.parquet(f"{root}/flat").count() == len(clean)

@@ -55,3 +55,14 @@ def test_listing_rows_from_pages(spark):
         1, "Drill", 1500.0, "INR", "search_html", D.SITE_BASE + "/p/1")
     import hashlib
     assert r.id == hashlib.md5("Drill|S|tools".encode()).hexdigest()[:14]
+
+
+def test_second_crawl_pass_continues_from_the_first(spark, small, tmp_path):
+    from tradelens.plans import jobs
+    from tradelens.plans.crawl import crawled_listings
+
+    root = str(tmp_path / "crawl")
+    found = jobs.ingest_search_pages(spark, small, root).count()
+    assert found > 0
+    assert jobs.ingest_search_pages(spark, small, root).count() == 0
+    assert crawled_listings(spark, root).count() == found

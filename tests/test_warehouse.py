@@ -118,6 +118,17 @@ def test_run_batches_end_state_equals_replay(spark, small, tmp_path):
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, replay.collect()))
 
 
+def test_one_batch_per_group_ends_like_one_fold(spark, small, tmp_path):
+    alone, together = (jobs.open_warehouse(spark, small, str(tmp_path / name)) for name in ("alone", "together"))
+    inputs = jobs._inputs(spark, small)
+    loading.run_batches(alone, *inputs, group_size=1)
+    loading.replay_warehouse(together, *inputs)
+    for table in ("products", "suppliers"):
+        assert sorted(map(str, alone.table(table).collect())) == sorted(map(str, together.table(table).collect()))
+    batches = inputs[0].select("batch_id").distinct().count()
+    assert alone.latest_version("products") == batches
+
+
 def test_batch_duplicate_report_counts_resent_and_repeated_ids(spark):
     from tradelens.schemas import RAW_LISTING
 

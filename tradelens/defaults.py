@@ -101,3 +101,6 @@ AUDIT_ID_HEX = 10
 
 # Late records: scraped more than this many hours before their batch landed.
 LATE_AFTER_HOURS = 24
+
+# Landed batches that share one new version of the warehouse tables, and are done again after a stop.
+BATCHES_PER_LOAD = 50

@@ -232,8 +232,7 @@ def _long(df: DataFrame, section: str, key_cols, value_cols) -> DataFrame:
 def profile_batch(clean: DataFrame) -> DataFrame:
     """The whole profile as one long table: section, key, metric, value (as text).
 
-    The sections share one plan over the clean batch; Spark reuses the common exchanges, so
-    the batch is deduplicated once however many sections read it.
+    Every section reads ``clean`` on its own, so pass a stored batch, not one still to be computed.
     """
     parts = [
         _long(dataset_overview(clean), "overview", [], ["n_records", "n_columns", "n_categories", "n_suppliers", "n_cities"]),

@@ -34,6 +34,13 @@ def clean_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
                                read_table(spark, tables_dir, "keyword_lookups"))
 
 
+def stored_clean_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean listing batch, computed once, for jobs that read it many times."""
+    path = fresh_dir(spark, "clean-batch")
+    clean_batch(spark, tables_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- per-row cleaning steps over the raw table ------------------------------------------
 
 def parse_prices(spark, tables_dir):
@@ -157,9 +164,9 @@ def enrich_listings(spark, tables_dir):
 
 # --- profile, charts and estimates of the clean batch ---------------------------------------
 
-def _on_clean(fn):
+def _on_clean(fn, batch=clean_batch):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(clean_batch(spark, tables_dir))
+        return fn(batch(spark, tables_dir))
 
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
@@ -185,7 +192,7 @@ top_cities = _on_clean(P.top_cities)
 title_keywords = _on_clean(P.title_keywords)
 quality_statistics = _on_clean(P.quality_statistics)
 batch_summary = _on_clean(P.batch_summary)
-profile_batch = _on_clean(P.profile_batch)
+profile_batch = _on_clean(P.profile_batch, stored_clean_batch)
 category_distribution = _on_clean(charts.category_distribution)
 log_price_histogram = _on_clean(charts.log_price_histogram)
 price_bucket_crosstab = _on_clean(charts.price_bucket_crosstab)
@@ -196,7 +203,7 @@ quality_histogram = _on_clean(charts.quality_histogram)
 price_vs_rating = _on_clean(charts.price_vs_rating)
 maturity_breakdown = _on_clean(charts.maturity_breakdown)
 median_usd_ranking = _on_clean(charts.median_usd_ranking)
-chart_tables = _on_clean(charts.chart_tables)
+chart_tables = _on_clean(charts.chart_tables, stored_clean_batch)
 approx_price_percentiles = _on_clean(approx.approx_price_percentiles)
 approx_distinct_suppliers = _on_clean(approx.approx_distinct_suppliers)
 approx_title_keywords = _on_clean(approx.approx_title_keywords)
@@ -223,7 +230,7 @@ def upsert_products(spark, tables_dir, load_time=LOAD_TIME):
 
 
 def constraint_violations(spark, tables_dir, load_date=LOAD_DATE, load_time=LOAD_TIME):
-    clean = clean_batch(spark, tables_dir)
+    clean = stored_clean_batch(spark, tables_dir)
     products = W.upsert_products(read_table(spark, tables_dir, "product_fact"), W.build_product_fact(clean, load_time))
     suppliers = W.upsert_suppliers(read_table(spark, tables_dir, "supplier_dim"), W.supplier_dimension(clean, load_date))
     return W.constraint_violations(clean, products, suppliers)
@@ -295,9 +302,8 @@ def _inputs(spark, tables_dir):
             read_table(spark, tables_dir, "keyword_lookups"))
 
 
-def replay_warehouse(spark, tables_dir):
-    raw, responses, lookups = _inputs(spark, tables_dir)
-    return loading.replay_warehouse(raw, responses, lookups, read_table(spark, tables_dir, "product_fact"))
+def replay_warehouse(spark, tables_dir, warehouse_root=None):
+    return loading.replay_warehouse(open_warehouse(spark, tables_dir, warehouse_root), *_inputs(spark, tables_dir))
 
 
 def product_price_history(spark, tables_dir):
@@ -374,20 +380,11 @@ def resolve_urls(spark, tables_dir):
 
 
 def ingest_search_pages(spark, tables_dir, crawl_root=None):
-    """One incremental crawl pass: listings from unseen pages, then the advanced checkpoint.
-
-    Writes below ``crawl_root`` (a fresh folder by default): ``listings/`` first, then
-    ``checkpoint/``, then ``stats/``, so a failure before the checkpoint is written leaves the
-    pages eligible for the next pass. Returns the extracted listings.
-    """
-    from tradelens.operators import pages as PG
+    """One incremental crawl pass: the listings of pages that neither the stored checkpoint nor
+    an earlier pass in ``crawl_root`` (a fresh folder by default) covers."""
+    from tradelens.plans.crawl import crawl_pass
 
-    pages, seen = _pages(spark, tables_dir)
-    root = crawl_root or fresh_dir(spark, "crawl")
-    PG.extract_page_listings(PG.pages_to_crawl(pages, seen)).write.mode("overwrite").parquet(f"{root}/listings")
-    PG.advance_checkpoint(pages, seen).write.mode("overwrite").parquet(f"{root}/checkpoint")
-    PG.crawl_stats(pages, seen).write.mode("overwrite").parquet(f"{root}/stats")
-    return spark.read.parquet(f"{root}/listings")
+    return crawl_pass(*_pages(spark, tables_dir), crawl_root or fresh_dir(spark, "crawl"))
 
 
 # --- files and the lake ---------------------------------------------------------------------
@@ -403,6 +400,16 @@ def clean_csv_round_trip(spark, tables_dir, csv_dir=None):
     return read_csv(spark, path, CLEAN_LISTING)
 
 
+def flat_parquet_export(spark, tables_dir, partition_column="brand", export_dir=None, run_id=RUN_ID):
+    """Exports the clean batch by ``partition_column`` and reads it back: rows without that column
+    replace one flat Parquet folder, others join the partitioned lake."""
+    from tradelens.sources.lake import export_listings
+
+    root = export_dir or fresh_dir(spark, "export")
+    clean = clean_batch(spark, tables_dir)
+    return spark.read.parquet(export_listings(clean, f"{root}/lake", f"{root}/flat", run_id, partition_column))
+
+
 def scan_partition_pruned(spark, tables_dir, category="textile-fabric", lake_dir=None, run_id=RUN_ID):
     """Appends the clean batch to a category-partitioned lake and reads back one category."""
     from tradelens.sources.lake import append_lake, scan_category

@@ -142,10 +142,22 @@ def fold_suppliers(base: DataFrame, clean: DataFrame, order: DataFrame) -> DataF
                         latest_non_null=("rating", "response_rate_pct"), latest=("last_seen",))
 
 
-def replay_warehouse(raw: DataFrame, responses: DataFrame, lookups: DataFrame, products: DataFrame) -> DataFrame:
-    """The product table after folding every landed batch, in landing order, into ``products``."""
-    order = batch_order(raw)
-    return fold_products(products, batch_facts(clean_each_batch(raw, responses, lookups), order))
+def replay_warehouse(warehouse: Warehouse, raw: DataFrame, responses: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Folds every landed batch, in landing order, into the supplier and product tables of
+    ``warehouse`` and returns the product table."""
+    stage = fresh_dir(raw.sparkSession, "replay")
+    clean_each_batch(raw, responses, lookups).write.parquet(stage)
+    fold_into(warehouse, raw.sparkSession.read.parquet(stage), batch_order(raw))
+    return warehouse.products()
+
+
+def fold_into(warehouse: Warehouse, clean: DataFrame, order: DataFrame) -> None:
+    """Writes the supplier and product tables as they are after the batches of ``clean``. Folding
+    the same batches in again changes nothing."""
+    suppliers = fold_suppliers(warehouse.suppliers(), clean, order)
+    products = fold_products(warehouse.products(), batch_facts(clean, order))
+    warehouse.write_version("suppliers", suppliers)
+    warehouse.write_version("products", products)
 
 
 def batch_metrics(raw: DataFrame, clean: DataFrame) -> DataFrame:
@@ -180,45 +192,69 @@ def products_after_each(base: DataFrame, facts: DataFrame, order: DataFrame) ->
     )
 
 
+def landing_groups(order: DataFrame, size: int) -> DataFrame:
+    """``order`` with ``load_group``: the number, from 0, of each batch's run of ``size`` consecutive batches."""
+    # One row per batch: a single-partition window over the (small) batch list is fine.
+    place = F.row_number().over(Window.orderBy("landed_at", "batch_id")) - 1
+    return order.withColumn("load_group", F.floor(place / F.lit(size)).cast("int"))
+
+
 def run_batches(warehouse: Warehouse, raw: DataFrame, responses: DataFrame, lookups: DataFrame,
-                run_tag: str = None, source: str = "listings") -> DataFrame:
+                run_tag: str = None, source: str = "listings", group_size: int = D.BATCHES_PER_LOAD) -> DataFrame:
     """Loads every batch of ``raw`` into ``warehouse`` in landing order; returns per-batch metrics.
 
-    Each batch is enriched and cleaned alone and upserted after the batches that landed
-    before it. The writes: the clean rows of all batches staged once, the lake (each batch
-    tagged with its own run id), the clean CSV per batch, rows breaking a product
-    constraint, one new version of the product and supplier tables, and one audit row per
-    batch with the rows it read and the product total after it.
+    Each batch is enriched and cleaned alone, in one pass over all of them, and upserted after
+    the batches that landed before it. Up to ``group_size`` consecutive batches share one new
+    version of the product and supplier tables. Each group ends with an audit row per batch, so
+    a stopped run has lost no finished group. A group that raises is recorded as failed.
     """
     spark = raw.sparkSession
+    run_tag = run_tag or _now().strftime("%Y%m%d%H%M%S")
+    stage = fresh_dir(spark, "batches")
+    landing_groups(batch_order(raw), group_size).write.parquet(f"{stage}/order")
+    order = spark.read.parquet(f"{stage}/order")
+    rows = clean_each_batch(raw, responses, lookups).join(order.select("batch_id", "load_group"), "batch_id")
+    rows.write.partitionBy("load_group").parquet(f"{stage}/clean")
+    clean = spark.read.schema(rows.schema).parquet(f"{stage}/clean")
+    batch_metrics(raw, clean).write.parquet(f"{stage}/metrics")
+    metrics = spark.read.parquet(f"{stage}/metrics")
+
+    groups = order.groupBy("load_group").agg(F.min_by("batch_id", "__ord").alias("first")).orderBy("load_group")
+    for group, first in groups.collect():
+        mine = F.col("load_group") == group
+        load_group(warehouse, clean.where(mine).drop("load_group"), order.where(mine).drop("load_group"), metrics,
+                   run_tag, source, f"{source}-{run_tag}-{first}")
+    return metrics.withColumn("status", F.lit("success"))
+
+
+def load_group(warehouse: Warehouse, clean: DataFrame, order: DataFrame, metrics: DataFrame,
+               run_tag: str, source: str, load_id: str) -> None:
+    """Loads the clean rows of some consecutive batches: the lake (each batch tagged with its own
+    run id), the clean CSV, rows breaking a product constraint, new supplier and product tables,
+    and one audit row per batch with the rows it read and the product total after it.
+
+    Doing it again under the same ``load_id``, after a stop, neither loses nor repeats a row.
+    """
     started = _now()
-    run_tag = run_tag or started.strftime("%Y%m%d%H%M%S")
-    stage = f"{warehouse.root}/staging/batches-{run_tag}"
-    clean_each_batch(raw, responses, lookups).write.mode("overwrite").parquet(stage)
-    clean = spark.read.parquet(stage)
-    order = batch_order(raw)
     run_id = F.concat(F.lit("run-"), hash_id(F.lit(source), F.col("batch_id"), F.lit(run_tag), length=D.AUDIT_ID_HEX))
 
-    warehouse.append_lake(clean.withColumn("__run", run_id), F.col("__run"))
-    warehouse.write_csv(clean)
-    warehouse.quarantine(clean.where(~valid_products(clean)), f"batches-{run_tag}")
-    facts = batch_facts(clean, order)
-    base_products = warehouse.products()
-    warehouse.write_version("suppliers", fold_suppliers(warehouse.suppliers(), clean, order))
-    warehouse.write_version("products", fold_products(base_products, facts))
-
-    metrics = batch_metrics(raw, clean)
-    totals = products_after_each(base_products, facts, order)
-    audit = metrics.join(totals, "batch_id").select(
-        run_id.alias("run_id"), "batch_id", F.lit(source).alias("source"),
-        F.lit(started).cast("timestamp_ntz").alias("started_at"),
-        F.lit(_now()).cast("timestamp_ntz").alias("finished_at"),
-        F.col("rows_out").cast("long").alias("records_in"),
-        F.col("records_out").cast("long").alias("records_out"),
-        F.lit("success").alias("status"),
-    )
-    warehouse.append_audit(audit)
-    return metrics.withColumn("status", F.lit("success"))
+    def record(totals: DataFrame, status: str) -> None:
+        warehouse.append_audit(metrics.join(totals, "batch_id").select(
+            run_id.alias("run_id"), "batch_id", F.lit(source).alias("source"),
+            F.lit(started).cast("timestamp_ntz").alias("started_at"),
+            F.lit(_now()).cast("timestamp_ntz").alias("finished_at"),
+            F.col("rows_out").alias("records_in"), "records_out", F.lit(status).alias("status")))
+
+    try:
+        warehouse.append_lake(clean, run_id, load_id)
+        warehouse.write_csv(clean)
+        warehouse.quarantine(clean.where(~valid_products(clean)), load_id)
+        before = warehouse.products()
+        fold_into(warehouse, clean, order)
+    except Exception:
+        record(order.select("batch_id", F.lit(None).cast("long").alias("records_out")), "failed")
+        raise
+    record(products_after_each(before, batch_facts(clean, order), order), "success")
 
 
 def pending_batches(raw: DataFrame, audit: DataFrame) -> DataFrame:
