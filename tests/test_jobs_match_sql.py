@@ -63,6 +63,9 @@ CASES = {
     "region_summary": (Q.REGION_SUMMARY, True),
     "top_suppliers": (Q.TOP_SUPPLIERS, True),
     "category_region_usd": (Q.CATEGORY_REGION_USD, True),
+    "supplier_summary": (Q.SUPPLIER_SUMMARY, False),
+    "supplier_price_spread": (Q.SUPPLIER_PRICE_SPREAD, False),
+    "category_price_index": (Q.CATEGORY_PRICE_INDEX, False),
     "late_listing_report": (Q.LATE_LISTING_REPORT, False),
     "batch_duplicate_rate": (Q.BATCH_DUPLICATE_RATE, False),
     "supplier_churn": (Q.SUPPLIER_CHURN, False),

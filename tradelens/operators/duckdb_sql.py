@@ -474,6 +474,33 @@ FROM products p JOIN suppliers s ON p.supplier_id = s.supplier_id
 GROUP BY s.name, s.city, s.state, s.rating, s.response_rate_pct, s.years_in_business
 ORDER BY listing_count DESC, s.name, min(s.supplier_id) LIMIT 10"""
 
+SUPPLIER_SUMMARY = f"""WITH products AS ({UPSERT_PRODUCTS}), suppliers AS ({UPSERT_SUPPLIERS})
+SELECT s.name, s.city, s.state, s.rating, s.response_rate_pct, s.years_in_business, count(*) AS listing_count,
+  {_m('p.price', 2)} AS avg_price
+FROM products p JOIN suppliers s ON p.supplier_id = s.supplier_id
+GROUP BY s.name, s.city, s.state, s.rating, s.response_rate_pct, s.years_in_business"""
+
+SUPPLIER_PRICE_SPREAD = _with_clean("""
+SELECT supplier, count(DISTINCT category_label) AS categories, count(*) AS listings,
+  min(ratio) AS min_ratio, median(ratio) AS median_ratio, max(ratio) AS max_ratio
+FROM (SELECT supplier, category_label, price / median(price) OVER (PARTITION BY category_label) AS ratio
+  FROM clean WHERE price IS NOT NULL AND category_label IS NOT NULL)
+WHERE supplier IS NOT NULL GROUP BY supplier HAVING count(DISTINCT category_label) >= 2""")
+
+CATEGORY_PRICE_INDEX = f"""WITH prices AS (
+  SELECT category_label, CAST(date_trunc('month', landed_at) AS DATE) AS month, id, avg(p.price) AS price
+  FROM listings_raw r JOIN ({FLAG_PRICE_ANOMALIES}) p ON p.seq = r.seq JOIN ({LABEL_CATEGORIES}) c ON c.seq = r.seq
+  WHERE id IS NOT NULL AND p.price IS NOT NULL AND category_label IS NOT NULL GROUP BY ALL),
+months AS (SELECT category_label, month, count(*) AS listings,
+  lag(month) OVER (PARTITION BY category_label ORDER BY month) AS previous FROM prices GROUP BY category_label, month),
+ratios AS (SELECT m.category_label, m.month, any_value(m.listings) AS listings, count(o.id) AS matched,
+    exp(avg(ln(n.price / o.price))) AS price_ratio
+  FROM months m JOIN prices n ON n.category_label = m.category_label AND n.month = m.month
+  LEFT JOIN prices o ON o.category_label = m.category_label AND o.month = m.previous AND o.id = n.id
+  GROUP BY m.category_label, m.month)
+SELECT *, 100 * product(coalesce(price_ratio, 1)) OVER (PARTITION BY category_label ORDER BY month) AS price_index
+FROM ratios"""
+
 CONSTRAINT_VIOLATIONS = f"""WITH clean AS ({CLEAN_LISTINGS}), products AS ({UPSERT_PRODUCTS}), suppliers AS ({UPSERT_SUPPLIERS})
 SELECT * FROM (
   SELECT 'clean' AS table_name, 'null_id' AS rule, count(*) AS n_rows FROM clean WHERE id IS NULL

@@ -278,6 +278,26 @@ def top_suppliers(spark, tables_dir, load_date=LOAD_DATE, load_time=LOAD_TIME):
     return views.top_suppliers(products, suppliers)
 
 
+def supplier_summary(spark, tables_dir, load_date=LOAD_DATE, load_time=LOAD_TIME):
+    """Every supplier profile that has warehouse listings, with their number and mean price."""
+    clean = stored_clean_batch(spark, tables_dir)
+    products = W.upsert_products(read_table(spark, tables_dir, "product_fact"), W.build_product_fact(clean, load_time))
+    suppliers = W.upsert_suppliers(read_table(spark, tables_dir, "supplier_dim"), W.supplier_dimension(clean, load_date))
+    return views.top_suppliers(products, suppliers, n=None)
+
+
+def supplier_price_spread(spark, tables_dir):
+    """Suppliers that sell in several categories, priced against the median of each."""
+    return views.supplier_price_spread(stored_clean_batch(spark, tables_dir))
+
+
+def category_price_index(spark, tables_dir):
+    """Monthly price index per category label over all landed records."""
+    return views.category_price_index(_raw(spark, tables_dir).select(
+        "id", C.category_label().alias("category_label"), F.to_date(F.date_trunc("month", "landed_at")).alias("month"),
+        C.blank_anomaly(C.repaired_price()).alias("price")))
+
+
 # Which regions list above the mean price of all regions, and their share of all listings.
 EXAMPLE_SQL = """
 SELECT region, total_listings, avg_price_inr,

@@ -5,11 +5,11 @@ The summaries aggregate the product fact (joined to suppliers for the supplier r
 their own questions in Spark SQL.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.numbers import DECIMAL_LIMIT, exact_mean, exact_ratio_mean, exact_value, round_half_away
-from tradelens.functions.stats import with_quantiles
+from tradelens.functions.stats import ranked_quantiles, with_quantiles
 
 
 def category_summary(products: DataFrame) -> DataFrame:
@@ -70,6 +70,51 @@ def top_suppliers(products: DataFrame, suppliers: DataFrame, n: int | None = 10)
     return (ranked if n is None else ranked.limit(n)).select(*SUPPLIER_PROFILE, "listing_count", "avg_price")
 
 
+def supplier_price_spread(clean: DataFrame) -> DataFrame:
+    """Suppliers with priced listings under several category labels, against their market.
+
+    A listing's ratio is its price over the median price of its label, so 2 is twice as dear as
+    the market. Per supplier: labels, listings, and the least, median and greatest ratio.
+    """
+    priced = clean.where(F.col("price").isNotNull() & F.col("category_label").isNotNull()) \
+        .select("category_label", "supplier", "price")
+    market = ranked_quantiles(priced, "price", [0.5], ["category_label"], ["market"])
+    ratios = (priced.where(F.col("supplier").isNotNull()).join(market, "category_label")
+              .select("supplier", "category_label", (F.col("price") / F.col("market")).alias("ratio")))
+    spread = ratios.groupBy("supplier").agg(
+        F.countDistinct("category_label").alias("categories"),
+        F.count(F.lit(1)).alias("listings"),
+        F.min("ratio").alias("min_ratio"),
+        F.max("ratio").alias("max_ratio"),
+    ).where(F.col("categories") >= 2)
+    return with_quantiles(spread, ratios, "ratio", [0.5], ["median_ratio"], ["supplier"]).select(
+        "supplier", "categories", "listings", "min_ratio", "median_ratio", "max_ratio")
+
+
+def category_price_index(prices: DataFrame) -> DataFrame:
+    """Monthly price index per category label, from ids priced in both months.
+
+    ``prices`` has ``(id, category_label, month, price)``, one row per record. An id's price in a
+    month is its mean there. ``price_ratio`` is the geometric mean, over the ids priced in the
+    label's previous month as well, of the new price over the old one; the index starts at 100
+    and moves by that ratio only, so new or missing products leave it alone.
+    """
+    known = prices.where(F.col("id").isNotNull() & F.col("category_label").isNotNull() & F.col("price").isNotNull())
+    monthly = known.groupBy("category_label", "month", "id").agg(F.avg("price").alias("price"))
+    by_month = Window.partitionBy("category_label").orderBy("month")
+    months = monthly.groupBy("category_label", "month").agg(F.count(F.lit(1)).alias("listings")) \
+        .withColumn("next", F.lead("month").over(by_month))
+    # Each id's price, moved to the month that it is compared in.
+    before = (monthly.join(months.where(F.col("next").isNotNull()), ["category_label", "month"])
+              .select("category_label", F.col("next").alias("month"), "id", F.col("price").alias("old")))
+    change = monthly.join(before, ["category_label", "month", "id"]).groupBy("category_label", "month").agg(
+        F.count(F.lit(1)).alias("matched"), F.avg(F.log(F.col("price") / F.col("old"))).alias("log_ratio"))
+    so_far = F.sum(F.coalesce("log_ratio", F.lit(0.0))).over(by_month)
+    return months.join(change, ["category_label", "month"], "left").select(
+        "category_label", "month", "listings", F.coalesce("matched", F.lit(0)).cast("long").alias("matched"),
+        F.exp("log_ratio").alias("price_ratio"), (F.lit(100.0) * F.exp(so_far)).alias("price_index"))
+
+
 def category_region_usd(products: DataFrame) -> DataFrame:
     """Priced listings and mean USD price (2 dp) per category label and region."""
     return (
