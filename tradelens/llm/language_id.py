@@ -108,11 +108,19 @@ class LanguageModel:
 
 
 def train(samples: DataFrame, text_col: str, lang_col: str, order: Column, per_language: int) -> LanguageModel:
-    """A model from up to ``per_language`` texts of each language, the first by ``order``."""
+    """A model from up to ``per_language`` texts of each language.
+
+    A language with many more texts is first thinned by a hash of ``order`` and text to about twice as many as
+    wanted, so that few texts meet in the task that takes the first by ``order``. Equal rows stay or go together.
+    """
     first = Window.partitionBy("lang").orderBy("position")
     chosen = samples.select(
         F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"), order.alias("position")
     ).where("lang IS NOT NULL AND text IS NOT NULL")
+    place = F.xxhash64("position", "text") / F.lit(2.0**64) + 0.5
+    sizes = chosen.groupBy("lang").agg(F.count("*").alias("texts"))
+    # One short row per language: far less than the samples and weights that the model holds of each.
+    chosen = chosen.join(F.broadcast(sizes), "lang").where(place * F.col("texts") <= 2 * per_language + 100)
     chosen = chosen.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= per_language)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
