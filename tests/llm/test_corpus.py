@@ -56,6 +56,16 @@ def test_page_text_without_its_frame(spark):
     assert got == ["A & b\none two bold\nthree", "", "", "text 0", "text 1", "text 2", "text 3", "open tag <b>"]
 
 
+def test_text_of_one_page_is_not_its_hosts_template(spark):
+    page = "<body><h1>Title</h1><p>one</p><div class=top>Slogan</div><blockquote>Quote</blockquote>"
+    copies = [("copies", page)] * 4
+    varied = [("varied", f"<body><div class=top>Slogan</div><p>text {i}</p>{'<h2>Only here</h2>' * (i == 2)}") for i in range(4)]
+    rows = [(i, f"http://{host}.org/{i}", text) for i, (host, text) in enumerate(copies + varied)]
+    found = html_extract.extract(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    got = [text for _, text in rows_of(found, "page_id", "text")]
+    assert got == ["Title\none\nSlogan\nQuote"] * 4 + ["text 0", "text 1", "text 2\nOnly here", "text 3"]
+
+
 def test_secret_spans(spark):
     key, digest = "AKIA" + "Q7" * 8, "0f" * 14
     texts = [f"é password = 'hunter22' {key} {digest}", f"{key}{key}", "token=abc", None, "", "the_long_ordinary_name_of_things_12"]

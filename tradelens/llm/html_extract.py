@@ -2,7 +2,8 @@
 
 Pages of one host come from the same template. Their block streams are aligned one after another into
 a union-free regular expression: a sequence of blocks, each fixed text or a text slot, where blocks that
-some pages lack become optional and runs of alike blocks become repeated groups. Fixed text outside an
+some pages lack become optional and runs of alike blocks become repeated groups. Text is fixed if every page
+with its place has it there and several different pages do; copies of a page count once. Fixed text outside an
 article is the template's own (a slogan, a notice) and no main text.
 """
 
@@ -10,7 +11,6 @@ from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from typing import NamedTuple
 
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -19,16 +19,27 @@ from pyspark.sql import functions as F
 from tradelens.llm.page_blocks import Block, page_blocks
 from tradelens.llm.url_filters import url_host
 
-#: Pages that must agree before a text counts as fixed.
+#: Different pages that must agree before a text counts as fixed.
 AGREEING_PAGES = 3
-WRAPPER = "paths array<string>, texts array<long>, optional array<boolean>, repeated array<boolean>, pages long"
+WRAPPER = "host string, parts array<struct<path: string, texts: array<long>, pages: array<long>, optional: boolean, repeated: boolean>>"
+WRAPPER_SCHEMA = pa.schema([
+    ("host", pa.string()),
+    ("parts", pa.list_(pa.struct([
+        ("path", pa.string()), ("texts", pa.list_(pa.int64())), ("pages", pa.list_(pa.int64())),
+        ("optional", pa.bool_()), ("repeated", pa.bool_()),
+    ]))),
+])
 
 
 class Part(NamedTuple):
-    """One place of a wrapper: ``text`` is the hash of fixed text, or None for a slot."""
+    """One place of a wrapper: ``texts`` are keys of the texts that all its pages have there, none for a slot.
+
+    ``pages`` are hashes of different pages with this place: all of them, or at least ``AGREEING_PAGES``.
+    """
 
     path: str
-    text: int | None
+    texts: set[int]
+    pages: set[int]
     optional: bool = False
     repeated: bool = False
 
@@ -38,21 +49,33 @@ def text_hash(text: str) -> int:
     return int.from_bytes(xxhash.xxh64_digest(text.encode("utf-8", "surrogatepass")), "big", signed=True)
 
 
+def block_key(block: Block) -> int:
+    """Hash of a block's text and where it stands."""
+    return text_hash(f"{block.path}\n{block.text}")
+
+
 def page_wrapper(blocks: list[Block]) -> list[Part]:
-    """The wrapper of one page: runs of blocks on one path, or of alternating paths, become repeated slots."""
+    """The wrapper of one page: runs of blocks on one path, or of alternating paths, become repeated places."""
     parts: list[Part] = []
+    page = text_hash("\n".join(block.text for block in blocks))
     for block in blocks:
         for period in (1, 2, 3):
             if len(parts) >= period and parts[-period].path == block.path:
                 spot = len(parts) - period
-                parts[spot:] = [part._replace(text=None, repeated=True) for part in parts[spot:]]
+                parts[spot:] = [part._replace(repeated=True) for part in parts[spot:]]
+                parts[spot].texts.add(block_key(block))
                 parts.append(parts.pop(spot))
                 break
         else:
-            parts.append(Part(block.path, text_hash(block.text)))
+            parts.append(Part(block.path, {block_key(block)}, {page}))
     return parts
 
 
+def different(one: set[int], other: set[int]) -> set[int]:
+    """Pages of both sets, as many as it takes to tell whether enough agree."""
+    return one if len(one) >= AGREEING_PAGES else one | other
+
+
 def align(one: list[Part], other: list[Part]) -> list[Part]:
     """The wrapper that fits all pages of both: differing texts become slots, unmatched parts optional."""
     if [part.path for part in one] == [part.path for part in other]:
@@ -63,7 +86,7 @@ def align(one: list[Part], other: list[Part]) -> list[Part]:
     for step, a, b, c, d in steps:
         if step == "equal":
             merged += [
-                Part(x.path, x.text if x.text == y.text else None, x.optional or y.optional, x.repeated or y.repeated)
+                Part(x.path, x.texts & y.texts, different(x.pages, y.pages), x.optional or y.optional, x.repeated or y.repeated)
                 for x, y in zip(one[a:b], other[c:d])
             ]
         else:
@@ -71,52 +94,59 @@ def align(one: list[Part], other: list[Part]) -> list[Part]:
     return merged
 
 
-def _rows(wrappers: dict[str, tuple[list[Part], int]]) -> pd.DataFrame:
-    rows = [(host, *map(list, zip(*parts)), pages) for host, (parts, pages) in wrappers.items() if parts]
-    return pd.DataFrame(rows, columns=["host", "paths", "texts", "optional", "repeated", "pages"])
+def fixed_texts(parts: list[Part]) -> list[int]:
+    """Keys of the wrapper's fixed texts; a text that pages have at several places of one path counts over all of them."""
+    found: dict[int, set[int]] = {}
+    for part in parts:
+        for text in part.texts:
+            found[text] = different(found.get(text, set()), part.pages)
+    return [text for text, pages in found.items() if len(pages) >= AGREEING_PAGES]
+
 
+def _rows(wrappers: dict[str, list[Part]]) -> pa.Table:
+    rows = [
+        {"host": host, "parts": [part._asdict() | {"texts": [*part.texts], "pages": [*part.pages]} for part in parts]}
+        for host, parts in wrappers.items()
+        if parts
+    ]
+    return pa.Table.from_pylist(rows, WRAPPER_SCHEMA)
 
-def _merge(wrappers: Iterable[tuple[str, list[Part], int]]) -> dict[str, tuple[list[Part], int]]:
-    found: dict[str, tuple[list[Part], int]] = {}
-    for host, parts, pages in wrappers:
-        known, seen = found.get(host, (None, 0))
-        found[host] = (parts if known is None else align(known, parts), seen + pages)
+
+def _merge(wrappers: Iterable[tuple[str, list[Part]]]) -> dict[str, list[Part]]:
+    found: dict[str, list[Part]] = {}
+    for host, parts in wrappers:
+        found[host] = align(found[host], parts) if host in found else parts
     return found
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One wrapper per host of ``pages(host, html)``, over all of its pages.
+    """``(host, fixed)``: keys of the fixed texts in the wrapper of each host of ``pages(host, html)``, over all its pages.
 
-    Every task first aligns the pages that it reads, so a host brings one small row per task to the merge.
+    Every task first aligns the pages that it reads, so a host brings one small row per batch to the merge.
     """
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hosts, texts = (column.to_pylist() for column in batch.columns)
-            single = ((host, page_wrapper(page_blocks(text)), 1) for host, text in zip(hosts, texts) if text)
-            yield from pa.Table.from_pandas(_rows(_merge(single)), schema, preserve_index=False).to_batches()
-
-    schema = pa.schema([
-        ("host", pa.string()), ("paths", pa.list_(pa.string())), ("texts", pa.list_(pa.int64())),
-        ("optional", pa.list_(pa.bool_())), ("repeated", pa.list_(pa.bool_())), ("pages", pa.int64()),
-    ])
+            yield from _rows(_merge((host, page_wrapper(page_blocks(text))) for host, text in zip(hosts, texts) if text)).to_batches()
 
     def whole(key: tuple, group: pa.Table) -> pa.Table:
         read = (
-            (row["host"], list(map(Part, row["paths"], row["texts"], row["optional"], row["repeated"])), row["pages"])
+            (row["host"], [Part(**part | {"texts": set(part["texts"]), "pages": set(part["pages"])}) for part in row["parts"]])
             for row in group.to_pylist()
         )
-        return pa.Table.from_pandas(_rows(_merge(read)), schema, preserve_index=False)
+        rows = [{"host": host, "fixed": fixed_texts(parts)} for host, parts in _merge(read).items()]
+        return pa.Table.from_pylist(rows, pa.schema([("host", pa.string()), ("fixed", pa.list_(pa.int64()))]))
 
-    parts = pages.select("host", "html").mapInArrow(partial, f"host string, {WRAPPER}")
-    return parts.groupBy("host").applyInArrow(whole, f"host string, {WRAPPER}")
+    parts = pages.select("host", "html").mapInArrow(partial, WRAPPER)
+    return parts.groupBy("host").applyInArrow(whole, "host string, fixed array<long>")
 
 
 def main_text(page: str | None, fixed: set[int]) -> str:
     """The page's article blocks, or without an article all blocks but ``fixed`` texts, one per line."""
     blocks = page_blocks(page or "")
     article = [block.text for block in blocks if block.main]
-    return "\n".join(article or [block.text for block in blocks if text_hash(block.text) not in fixed])
+    return "\n".join(article or [block.text for block in blocks if block_key(block) not in fixed])
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -128,9 +158,7 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     table = pages.select(
         F.col(id_col).alias("page_id"), F.col(url_col).cast("string").alias("url"), F.col(html_col).cast("string").alias("html")
     ).withColumn("host", url_host(F.col("url")))
-    fixed = infer_wrappers(table).where(F.col("pages") >= AGREEING_PAGES).select(
-        "host", F.filter("texts", lambda text: text.isNotNull()).alias("fixed")
-    ).where(F.size("fixed") > 0)
+    fixed = infer_wrappers(table).where(F.size("fixed") > 0)
     kind = table.schema["page_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
