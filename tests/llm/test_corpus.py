@@ -66,6 +66,17 @@ def test_text_of_one_page_is_not_its_hosts_template(spark):
     assert got == ["Title\none\nSlogan\nQuote"] * 4 + ["text 0", "text 1", "text 2\nOnly here", "text 3"]
 
 
+def test_template_text_inside_articles_goes(spark):
+    pages = [
+        f"<article><h1>Title {i}</h1><p>one {i}</p>{'<p>more</p>' * (i % 2)}<div class=teaser><p>Read on</p></div>"
+        f"<p>two {i}</p><p>Thanks for reading</p></article><div class=latest>Latest {i}</div>"
+        for i in range(5)
+    ]
+    table = spark.createDataFrame([(i, "http://a.org/", page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    got = [text.split("\n") for _, text in rows_of(html_extract.extract(table), "page_id", "text")]
+    assert got == [[f"Title {i}", f"one {i}", *["more"] * (i % 2), f"two {i}"] for i in range(5)]
+
+
 def test_secret_spans(spark):
     key, digest = "AKIA" + "Q7" * 8, "0f" * 14
     texts = [f"é password = 'hunter22' {key} {digest}", f"{key}{key}", "token=abc", None, "", "the_long_ordinary_name_of_things_12"]

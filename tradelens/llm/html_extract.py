@@ -3,8 +3,9 @@
 Pages of one host come from the same template. Their block streams are aligned one after another into
 a union-free regular expression: a sequence of blocks, each fixed text or a text slot, where blocks that
 some pages lack become optional and runs of alike blocks become repeated groups. Text is fixed if every page
-with its place has it there and several different pages do; copies of a page count once. Fixed text outside an
-article is the template's own (a slogan, a notice) and no main text.
+with its place has it there and several different pages do; copies of a page count once. Fixed text is the
+template's own (a slogan, a notice) and no main text, inside an article too; the other texts are the slots.
+Tags only tell which slots are the article's.
 """
 
 from collections.abc import Iterable, Iterator
@@ -143,10 +144,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def main_text(page: str | None, fixed: set[int]) -> str:
-    """The page's article blocks, or without an article all blocks but ``fixed`` texts, one per line."""
-    blocks = page_blocks(page or "")
-    article = [block.text for block in blocks if block.main]
-    return "\n".join(article or [block.text for block in blocks if block_key(block) not in fixed])
+    """The page's text slots, one per line: all blocks but ``fixed`` texts, and of these the article's if it has any."""
+    slots = [block for block in page_blocks(page or "") if not fixed or block_key(block) not in fixed]
+    return "\n".join([block.text for block in slots if block.main] or [block.text for block in slots])
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
