@@ -19,9 +19,9 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose text is in a language; null texts and those without a letter go."""
+    """Documents whose text is in a language, known or not; only null texts and those without a letter go."""
     found = language_id.language_of(F.col("text"), jobs.language_model(docs))
-    return docs.withColumn(KEY, found).where(F.col(KEY)["lang"] != language_id.UNDETERMINED).drop(KEY)
+    return docs.withColumn(KEY, found).where(F.col(KEY)["letters"]).drop(KEY)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

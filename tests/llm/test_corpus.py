@@ -8,6 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tradelens.llm import (
     decontaminate, html_extract, language_id, license_scan, nearest, piece_tokens, quality, secret_scan, simhash, url_filters,
 )
@@ -180,6 +181,13 @@ def test_language_families_and_pairs(spark):
     assert rows_of(found, "doc_id", "lang_pred") == [(i, lang) for i, _, lang in tests]
 
 
+def test_unlabelled_documents_stay_in_the_pipeline(spark):
+    texts = ["some words", None, "12 …", "", "слово", "some words"]
+    docs = spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert rows_of(kept, "doc_id") == [(0,), (4,), (5,)]
+
+
 def test_contamination_matches_brute_force(spark):
     pick = random.Random(4)
     words = lambda n: " ".join(pick.choice("ab c d é 1".split()) for _ in range(n))

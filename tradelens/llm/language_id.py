@@ -154,14 +154,15 @@ def train(samples: DataFrame, text_col: str, lang_col: str, order: Column, per_l
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
-    """Struct of ``lang`` and ``score`` (0 to 1) for a whole text.
+    """Struct of ``lang``, ``score`` (0 to 1) and ``letters`` (whether it has any) for a whole text.
 
-    A null text, or one without a letter of any script, is ``und`` with score 0.
+    A null text, or one without a letter of any script, is ``und`` with score 0. A model that learnt from no text
+    gives ``und`` for the others as well; ``letters`` tells them apart.
     """
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang string, score double, letters boolean")
     def found(texts: pa.Array) -> pa.Array:
-        names, scores = [], [np.zeros(0)]
+        names, scores, lettered = [], [np.zeros(0)], []
         for _, _, octets, offsets in utf8_blocks(texts):
             codes, (starts, ends) = letter_trigrams(octets, offsets)
             margins = np.tile(model.biases, (len(starts), 1))
@@ -169,13 +170,16 @@ def language_of(text: Column, model: LanguageModel) -> Column:
                 total = np.concatenate([[0], np.cumsum(model.weights[:, machine][codes])])
                 margins[:, machine] += (total[ends] - total[starts]) / np.maximum(1, ends - starts)
             langs, sure = model.predict(margins)
+            letters = [True] * len(langs)
             ascii_letters = np.concatenate([[0], np.cumsum((LETTERS[octets] != 0x20) & (octets < 0x80))])[offsets]
             for row in np.flatnonzero(np.diff(ascii_letters) == 0).tolist():
                 if not has_letter(octets[offsets[row] : offsets[row + 1]].tobytes()):
-                    langs[row], sure[row] = UNDETERMINED, 0.0
+                    langs[row], sure[row], letters[row] = UNDETERMINED, 0.0, False
             names += langs
+            lettered += letters
             scores.append(sure)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate(scores))], ["lang", "score"])
+        columns = [pa.array(names, pa.string()), pa.array(np.concatenate(scores)), pa.array(lettered, pa.bool_())]
+        return pa.StructArray.from_arrays(columns, ["lang", "score", "letters"])
 
     return found(text.cast("string"))
 
