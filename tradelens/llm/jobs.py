@@ -10,13 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm import (
+    centroids,
     decontaminate,
     html_extract,
     language_id,
     license_scan,
+    manifest,
     nearest,
     piece_tokens,
     quality,
+    quality_rules,
     secret_scan,
     simhash,
     url_filters,
@@ -72,6 +75,32 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def documents_to_keep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of every document and whether it is good enough to keep, learnt from the labels outside fold 0 of 5."""
+    documents, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    learnt = labels.where(fold_of("doc_id", 5) != 0)
+    trees = quality_rules.train(documents, learnt, F.xxhash64("doc_id"), QUALITY_SAMPLES)
+    return quality_rules.judge(documents, trees, QUALITY_THRESHOLD)
+
+
+def verified_documents(documents: DataFrame) -> DataFrame:
+    """Manifest over ``documents``, and whether each document is still as recorded there.
+
+    ``text`` is what the manifest records of a document, ``text_now`` the text at hand.
+    """
+    recorded, now = ([F.col(name) for name in ("doc_id", "source", "lang", "n_chars", text)] for text in ("text", "text_now"))
+    leaf = manifest.digest_of(*recorded)
+    claimed = F.when(F.col("text").eqNullSafe(F.col("text_now")), leaf).otherwise(manifest.digest_of(*now))
+    found = manifest.manifest(documents, F.col("source"), F.col("doc_id"), leaf, claimed)
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every embedding after ten rounds, from eight centroids drawn by a hash of the id."""
+    start = F.sha2(F.concat(F.lit("3:"), F.col("id").cast("string")).cast("binary"), 256)
+    return centroids.clusters(read_table(spark, tables_dir, "embeddings"), start, n_clusters=8, rounds=10, size=64)
+
+
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Longest matching URL rule and verdict of every page."""
     return url_filters.judge_urls(read_table(spark, tables_dir, "pages"), url_filters.rule_table(spark, URL_RULES))

@@ -56,24 +56,41 @@ def has_letter(text: bytes) -> bool:
     return text.isalpha() or any(map(str.isalpha, text.decode()))
 
 
-def linear_svm(rows: np.ndarray, signs: np.ndarray, penalty: float = 1e-3, steps: int = 300) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimise the mean squared hinge loss, by accelerated gradient descent.
+def linear_svm(inner: np.ndarray, signs: np.ndarray, penalty: float = 1e-3, steps: int = 300) -> np.ndarray:
+    """How much each row counts in the weights that minimise the mean squared hinge loss.
 
-    The weights are kept as a combination of the rows, so a step costs one product with the rows' inner products.
+    ``inner`` has the rows' inner products, plus one for the bias. Accelerated gradient descent on a combination of the rows
+    costs one product with them a step.
     """
-    mean, scale = rows.mean(axis=0), (rows.std(axis=0) + 1e-4) * np.sqrt(rows.shape[1])
-    x = (rows - mean) / scale
-    inner = x @ x.T + 1
     balance = np.where(signs > 0, 0.5 / max(1, (signs > 0).sum()), 0.5 / max(1, (signs < 0).sum()))
-    rate = 1 / (2 * inner.diagonal().max() + penalty)
-    w = ahead = np.zeros(len(rows))
+    rate = 1 / (2 * float(inner.diagonal().max()) + penalty)
+    w = ahead = np.zeros(len(signs))
     for step in range(steps):
-        loss = np.maximum(0, 1 - signs * (inner @ ahead))
+        loss = np.maximum(0, 1 - signs * (inner @ ahead.astype(np.float32)))
         moved = ahead - rate * (penalty * ahead - 2 * balance * signs * loss)
         ahead = moved + step / (step + 3) * (moved - w)
         w = moved
-    weights = w @ x / scale
-    return weights, float(w.sum() - weights @ mean)
+    return w
+
+
+def svm_machines(rows: np.ndarray, tasks: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Weights (a column each) and biases of one machine per task: the numbers of its rows, and their signs.
+
+    ``rows`` are 32-bit numbers and are scaled in place, once for all machines, which also share the inner products.
+    """
+    mean = rows.mean(axis=0)
+    rows -= mean
+    scale = (np.sqrt(np.einsum("ij,ij->j", rows, rows) / len(rows)) + 1e-4) * np.sqrt(rows.shape[1], dtype=np.float32)
+    rows /= scale
+    inner = rows @ rows.T
+    inner += 1
+    weights, biases = np.zeros((rows.shape[1], len(tasks))), np.zeros(len(tasks))
+    for machine, (chosen, signs) in enumerate(tasks):
+        share = np.zeros(len(rows))
+        share[chosen] = linear_svm(inner if len(chosen) == len(rows) else inner[np.ix_(chosen, chosen)], signs)
+        weights[:, machine] = share.astype(np.float32) @ rows / scale
+        biases[machine] = share.sum() - weights[:, machine] @ mean
+    return weights, biases
 
 
 @dataclass
@@ -107,8 +124,10 @@ class LanguageModel:
         return names.tolist(), scores
 
 
-def train(samples: DataFrame, text_col: str, lang_col: str, order: Column, per_language: int) -> LanguageModel:
-    """A model from up to ``per_language`` texts of each language.
+def train(samples: DataFrame, text_col: str, lang_col: str, order: Column, per_language: int, max_texts: int = 4000) -> LanguageModel:
+    """A model from up to ``per_language`` texts of each language, and fewer if there would be over ``max_texts`` in all.
+
+    The Spark driver then holds at most ``max_texts`` rows of 32-bit shares, and their inner products.
 
     A language with many more texts is first thinned by a hash of ``order`` and text to about twice as many as
     wanted, so that few texts meet in the task that takes the first by ``order``. Equal rows stay or go together.
@@ -118,10 +137,11 @@ def train(samples: DataFrame, text_col: str, lang_col: str, order: Column, per_l
         F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"), order.alias("position")
     ).where("lang IS NOT NULL AND text IS NOT NULL")
     place = F.xxhash64("position", "text") / F.lit(2.0**64) + 0.5
-    sizes = chosen.groupBy("lang").agg(F.count("*").alias("texts"))
+    wanted = F.greatest(F.lit(1), F.least(F.lit(per_language), F.floor(max_texts / F.count("*").over(Window.partitionBy()))))
+    sizes = chosen.groupBy("lang").agg(F.count("*").alias("texts")).withColumn("wanted", wanted)
     # One short row per language: far less than the samples and weights that the model holds of each.
-    chosen = chosen.join(F.broadcast(sizes), "lang").where(place * F.col("texts") <= 2 * per_language + 100)
-    chosen = chosen.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= per_language)
+    chosen = chosen.join(F.broadcast(sizes), "lang").where(place * F.col("texts") <= 2 * F.col("wanted") + 100)
+    chosen = chosen.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= F.col("wanted"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,21 +156,21 @@ def train(samples: DataFrame, text_col: str, lang_col: str, order: Column, per_l
     rows = chosen.select("lang", "text").mapInArrow(run, "lang string, shares binary").collect()
     if not rows:
         return LanguageModel([[UNDETERMINED]], [], np.zeros((FEATURES, 0)), np.zeros(0))
-    shares = np.stack([np.frombuffer(row.shares, np.float32) for row in rows]).astype(np.float64)
     langs = np.array([row.lang for row in rows])
+    shares = np.frombuffer(b"".join(row.shares for row in rows), np.float32).reshape(-1, FEATURES).copy()
+    del rows
     grouped: dict[str, list[str]] = {}
     for lang in sorted(set(langs.tolist())):
         grouped.setdefault(FAMILY_OF.get(lang.lower()[:2], lang), []).append(lang)
-    families, machines, pairs = list(grouped.values()), [], []
+    families, tasks, pairs = list(grouped.values()), [], []
     if len(families) > 1:
-        machines += [linear_svm(shares, np.where(np.isin(langs, family), 1, -1)) for family in families]
+        tasks += [(np.arange(len(langs)), np.where(np.isin(langs, family), 1, -1)) for family in families]
     for at, family in enumerate(families):
         for a, b in combinations(range(len(family)), 2):
-            rows_ab = np.isin(langs, [family[a], family[b]])
-            machines.append(linear_svm(shares[rows_ab], np.where(langs[rows_ab] == family[a], 1, -1)))
+            chosen = np.flatnonzero(np.isin(langs, [family[a], family[b]]))
+            tasks.append((chosen, np.where(langs[chosen] == family[a], 1, -1)))
             pairs.append((at, a, b))
-    weights = np.stack([w for w, _ in machines], axis=1) if machines else np.zeros((FEATURES, 0))
-    return LanguageModel(families, pairs, weights, np.array([bias for _, bias in machines]))
+    return LanguageModel(families, pairs, *svm_machines(shares, tasks))
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
