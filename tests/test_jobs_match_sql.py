@@ -70,6 +70,9 @@ CASES = {
     "batch_duplicate_rate": (Q.BATCH_DUPLICATE_RATE, False),
     "supplier_churn": (Q.SUPPLIER_CHURN, False),
     "product_price_history": (Q.PRODUCT_PRICE_HISTORY, False),
+    "supplier_history": (Q.SUPPLIER_HISTORY, False),
+    "compact_listing_lake": (Q.COMPACT_LISTING_LAKE, False),
+    "match_split_offers": (Q.MATCH_SPLIT_OFFERS, False),
 }
 
 

@@ -104,3 +104,6 @@ LATE_AFTER_HOURS = 24
 
 # Landed batches that share one new version of the warehouse tables, and are done again after a stop.
 BATCHES_PER_LOAD = 50
+
+# Daily crawl passes that are written together, and are done again after a stop.
+PASSES_PER_WRITE = 100

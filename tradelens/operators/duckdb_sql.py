@@ -557,6 +557,45 @@ SELECT id, batch_id, landed_at, price AS offered_price, price_before, price_afte
   {_r('price_after - price_before', 2)} AS price_change
 FROM p"""
 
+_BATCHES = f"""c AS ({_clean_from(ENRICH_LISTINGS, 'batch_id, id')}),
+b AS (SELECT batch_id, min(landed_at) AS t FROM listings_raw GROUP BY batch_id)"""
+
+# Stored profiles are upserted batch by batch; a version is a run of rows with the same stored profile.
+_UNTIL_NOW = "PARTITION BY supplier_id ORDER BY k, t, batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+SUPPLIER_HISTORY = f"""
+WITH {_BATCHES},
+n AS (SELECT {_hash('supplier')} AS supplier_id, supplier AS name, rating, response_rate_pct, 1 AS k, t, batch_id
+  FROM (SELECT c.*, b.t, row_number() OVER (PARTITION BY c.batch_id, supplier ORDER BY seq) AS place FROM c JOIN b USING (batch_id)
+        WHERE supplier IS NOT NULL) WHERE place = 1),
+u AS (SELECT supplier_id, name, rating, response_rate_pct, 0 AS k, NULL::TIMESTAMP AS t, '' AS batch_id FROM supplier_dim
+  UNION ALL SELECT * FROM n),
+s AS (SELECT supplier_id, k, t, batch_id, first_value(name) OVER ({_UNTIL_NOW}) AS name,
+    last_value(rating IGNORE NULLS) OVER ({_UNTIL_NOW}) AS rating,
+    last_value(response_rate_pct IGNORE NULLS) OVER ({_UNTIL_NOW}) AS response_rate_pct FROM u),
+v AS (SELECT *, row_number() OVER w > 1 AND lag(rating) OVER w IS NOT DISTINCT FROM rating
+    AND lag(response_rate_pct) OVER w IS NOT DISTINCT FROM response_rate_pct AS same
+  FROM s WINDOW w AS (PARTITION BY supplier_id ORDER BY k, t, batch_id))
+SELECT supplier_id, row_number() OVER w AS version, name, rating, response_rate_pct, t AS valid_from, lead(t) OVER w AS valid_to
+FROM v WHERE NOT same WINDOW w AS (PARTITION BY supplier_id ORDER BY k, t, batch_id)"""
+
+COMPACT_LISTING_LAKE = f"""
+WITH {_BATCHES}
+SELECT * EXCLUDE (place) FROM (
+  SELECT c.*, row_number() OVER (PARTITION BY c.id ORDER BY b.t DESC, c.batch_id DESC) AS place FROM c JOIN b USING (batch_id))
+WHERE place = 1"""
+
+# Pages that share a listing id, directly or through others, are one offer.
+MATCH_SPLIT_OFFERS = f"""
+WITH RECURSIVE r AS (SELECT url, CASE WHEN id <> '' AND title <> '' AND supplier <> '' THEN id END AS id
+  FROM listings_raw WHERE url NOT IN ('', '{D.SITE_BASE}')),
+pair AS (SELECT DISTINCT a.url, b.url AS other FROM r a JOIN (SELECT id, min(url) AS url FROM r GROUP BY id) b ON a.id = b.id),
+near AS (SELECT url, other FROM pair UNION SELECT other, url FROM pair),
+reach AS (SELECT DISTINCT url, url AS other FROM r UNION SELECT reach.url, near.other FROM reach JOIN near ON near.url = reach.other),
+offer AS (SELECT url, min(other) AS offer_url FROM reach GROUP BY url)
+SELECT url, offer_url, offer_ids, offer_records FROM offer JOIN (
+  SELECT offer_url, count(DISTINCT id) AS offer_ids, count(*) AS offer_records FROM r JOIN offer USING (url) GROUP BY offer_url
+) USING (offer_url)"""
+
 # Per batch; batches are ordered by landing time, then batch_id.
 SUPPLIER_CHURN = """
 WITH b AS (SELECT batch_id, min(landed_at) AS t FROM listings_raw GROUP BY batch_id),

@@ -80,24 +80,32 @@ CARD_SCHEMA = StructType([
     StructField("category", StringType()), StructField("card_pos", IntegerType()),
     StructField("title", StringType()), StructField("price_raw", StringType()),
     StructField("supplier", StringType()), StructField("location", StringType()),
-    StructField("href", StringType()),
+    StructField("href", StringType()), StructField("error", StringType()),
 ])
 
 
-def page_cards(pages: DataFrame, card_selectors=None, field_selectors=None) -> DataFrame:
-    """One row per product card of every distinct fetched page, with its raw field text."""
+def parsed_pages(pages: DataFrame, card_selectors=None, field_selectors=None) -> DataFrame:
+    """For every distinct fetched page, one row with ``card_pos`` 0 and one per product card with its raw field text.
+
+    A page that cannot be parsed has no cards, and its own row says why in ``error``.
+    """
     card_selectors = list(card_selectors or D.CARD_SELECTORS)
     field_selectors = dict(field_selectors or D.FIELD_SELECTORS)
+    for selector in [*card_selectors, *field_selectors.values()]:
+        html_cards.compile_selector(selector)  # a wrong selector is the caller's error, not the page's
 
     def cards(batches):
         for batch in batches:
             rows = []
-            for url, fetched_at, category, html in zip(batch["url"], batch["fetched_at"],
-                                                       batch["category"], batch["html"]):
-                for pos, fields, href in extract_cards(html, card_selectors, field_selectors):
-                    rows.append((url, fetched_at, category, pos, fields.get("title", ""),
-                                 fields.get("price", ""), fields.get("supplier", ""),
-                                 fields.get("location", ""), href))
+            for page in zip(batch["url"], batch["fetched_at"], batch["category"], batch["html"]):
+                found, error = [], None
+                try:
+                    found = extract_cards(page[3], card_selectors, field_selectors)
+                except Exception as reason:  # one bad page must not end the job
+                    error = f"{type(reason).__name__}: {reason}"
+                rows.append((*page[:3], 0, None, None, None, None, None, error))
+                rows += [(*page[:3], pos, *(fields.get(name, "") for name in ("title", "price", "supplier", "location")), href, None)
+                         for pos, fields, href in found]
             yield pd.DataFrame(rows, columns=[f.name for f in CARD_SCHEMA.fields])
 
     fetched = (pages.where(F.col("html").isNotNull())
@@ -106,16 +114,20 @@ def page_cards(pages: DataFrame, card_selectors=None, field_selectors=None) -> D
     return fetched.mapInPandas(cards, CARD_SCHEMA)
 
 
+def page_cards(pages: DataFrame, **selectors) -> DataFrame:
+    """One row per product card of every distinct fetched page, with its raw field text."""
+    return parsed_pages(pages, **selectors).where(F.col("card_pos") > 0).drop("error")
+
+
 def resolve_url(href, base: str = D.SITE_BASE):
     """An href kept when it starts with "http", else appended to the site base verbatim."""
     h = F.col(href) if isinstance(href, str) else href
     return F.when(h.startswith("http"), h).otherwise(F.concat(F.lit(base), F.coalesce(h, F.lit(""))))
 
 
-def extract_page_listings(pages: DataFrame, base: str = D.SITE_BASE, **selectors) -> DataFrame:
-    """Raw listing rows from the product cards of stored pages; cards without a title are dropped."""
-    c = page_cards(pages, **selectors).where(F.col("title") != "")
-    return c.select(
+def card_listings(cards: DataFrame, base: str = D.SITE_BASE) -> DataFrame:
+    """Raw listing rows from product cards; cards without a title are dropped."""
+    return cards.where(F.col("title") != "").select(
         "url", "fetched_at", "card_pos",
         hash_id("title", "supplier", "category").alias("id"),
         "title", "category", "price_raw",
@@ -127,6 +139,11 @@ def extract_page_listings(pages: DataFrame, base: str = D.SITE_BASE, **selectors
     )
 
 
+def extract_page_listings(pages: DataFrame, base: str = D.SITE_BASE, **selectors) -> DataFrame:
+    """Raw listing rows from the product cards of stored pages; cards without a title are dropped."""
+    return card_listings(page_cards(pages, **selectors), base)
+
+
 def resolve_urls(pages: DataFrame, base: str = D.SITE_BASE) -> DataFrame:
     """Per extracted card: its href and absolute listing url."""
     c = page_cards(pages).where(F.col("title") != "")

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tradelens.functions.ids import hash_id
 from tradelens.functions.numbers import parse_price
 from tradelens.functions.text import clean_text as clean_text_expr
-from tradelens.operators import approx, charts, clean as C, enrich as E, profile as P
+from tradelens.operators import approx, charts, clean as C, enrich as E, offers, profile as P
 from tradelens.operators import warehouse as W
 from tradelens.plans import loading, views
 from tradelens.plans.store import Warehouse
+from tradelens.schemas import CLEAN_LISTING
 from tradelens.session import fresh_dir
 from tradelens.sources.tables import read_table
 
@@ -246,7 +247,8 @@ def open_warehouse(spark: SparkSession, tables_dir: str, root: str = None) -> Wa
     return Warehouse(spark, root or fresh_dir(spark, "warehouse"),
                      base_products=read_table(spark, tables_dir, "product_fact"),
                      base_suppliers=read_table(spark, tables_dir, "supplier_dim"),
-                     base_audit=read_table(spark, tables_dir, "load_runs"))
+                     base_audit=read_table(spark, tables_dir, "load_runs"),
+                     base_checkpoint=read_table(spark, tables_dir, "seen_urls"))
 
 
 def load_batch(spark, tables_dir, warehouse_root=None, run_id=RUN_ID, load_date=LOAD_DATE, load_time=LOAD_TIME):
@@ -326,6 +328,33 @@ def replay_warehouse(spark, tables_dir, warehouse_root=None):
     return loading.replay_warehouse(open_warehouse(spark, tables_dir, warehouse_root), *_inputs(spark, tables_dir))
 
 
+def supplier_history(spark, tables_dir):
+    """Every profile a supplier had in the supplier table over all landed batches, and when."""
+    raw = _raw(spark, tables_dir)
+    clean = loading.clean_each_batch(*_inputs(spark, tables_dir))
+    return loading.supplier_history(read_table(spark, tables_dir, "supplier_dim"), clean, loading.batch_order(raw))
+
+
+def repair_stale_products(spark, tables_dir, warehouse_root=None):
+    """Replays every batch, then derives USD and EUR prices, band and anomaly flag anew from each price."""
+    warehouse = open_warehouse(spark, tables_dir, warehouse_root)
+    loading.replay_warehouse(warehouse, *_inputs(spark, tables_dir))
+    return loading.repair_products(warehouse, read_table(spark, tables_dir, "service_responses"))
+
+
+def compact_listing_lake(spark, tables_dir, warehouse_root=None):
+    """Loads every batch, then keeps only the latest copy of each listing in the lake."""
+    warehouse = open_warehouse(spark, tables_dir, warehouse_root)
+    loading.run_batches(warehouse, *_inputs(spark, tables_dir))
+    compact = loading.compact_lake(warehouse, loading.batch_order(_raw(spark, tables_dir)))
+    return compact.select([field.name for field in CLEAN_LISTING.fields])
+
+
+def match_split_offers(spark, tables_dir):
+    """Per product page, the offer it belongs to, with the offer's listing ids and records."""
+    return offers.match_split_offers(_raw(spark, tables_dir))
+
+
 def product_price_history(spark, tables_dir):
     """Per product and each landed batch that carried it: offered, previous and resulting price."""
     raw, responses, lookups = _inputs(spark, tables_dir)
@@ -407,6 +436,20 @@ def ingest_search_pages(spark, tables_dir, crawl_root=None):
     return crawl_pass(*_pages(spark, tables_dir), crawl_root or fresh_dir(spark, "crawl"))
 
 
+def crawl_daily_passes(spark, tables_dir, crawl_root=None):
+    """Daily crawl passes over all stored pages, from the stored checkpoint on; the listings found."""
+    from tradelens.plans.crawl import crawl_daily
+
+    return crawl_daily(*_pages(spark, tables_dir), crawl_root or fresh_dir(spark, "daily-crawl"))
+
+
+def load_crawled_listings(spark, tables_dir, warehouse_root=None, run_id=RUN_ID, load_date=LOAD_DATE, load_time=LOAD_TIME):
+    """From stored pages to the warehouse: crawl, enrich, clean and load; the product table after it."""
+    warehouse = open_warehouse(spark, tables_dir, warehouse_root)
+    return loading.load_crawl(warehouse, read_table(spark, tables_dir, "search_pages"),
+                              read_table(spark, tables_dir, "keyword_lookups"), run_id, load_date, load_time)
+
+
 # --- files and the lake ---------------------------------------------------------------------
 
 def clean_csv_round_trip(spark, tables_dir, csv_dir=None):

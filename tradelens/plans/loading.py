@@ -18,6 +18,7 @@ from tradelens.functions.ids import hash_id
 from tradelens.functions.numbers import exact_mean, percent, round_half_away
 from tradelens.functions.times import utc_instant
 from tradelens.operators.clean import enrich_then_clean
+from tradelens.operators.repair import repaired_products
 from tradelens.operators.warehouse import (
     PRODUCT_COLUMNS,
     SUPPLIER_COLUMNS,
@@ -27,8 +28,11 @@ from tradelens.operators.warehouse import (
     upsert_suppliers,
     valid_products,
 )
+from tradelens.plans.crawl import crawl_daily, stored_checkpoint
 from tradelens.plans.store import Warehouse
+from tradelens.schemas import SERVICE_RESPONSE
 from tradelens.session import fresh_dir
+from tradelens.sources.lake import latest_copies
 
 
 def _now() -> dt.datetime:
@@ -43,14 +47,14 @@ def audit_row(spark, run_id, batch_id, source, started_at, finished_at, records_
 
 
 def load_batch(warehouse: Warehouse, clean: DataFrame, run_id: str, load_date, load_time,
-               batch_id: str = None, source: str = "listings") -> DataFrame:
+               batch_id: str = None, source: str = "listings", also: dict[str, DataFrame] = None) -> DataFrame:
     """Loads one clean batch and returns the product table after the load.
 
     Steps: stage the clean rows once as Parquet (every later step reads the staged copy, so
     the batch is computed once and lineage is cut), record the run as running, write the
     clean CSV, append the lake, quarantine rows breaking a product constraint, upsert the
-    supplier dimension and the product fact as new table versions, and record success with
-    the rows read and the product table's total. Loading the same rows again adds no
+    supplier dimension and the product fact as new table versions, switch to both at once (and
+    to the tables in ``also``), and record success with the rows read and the product table's total. Loading the same rows again adds no
     product or supplier row. A load that raises is recorded as failed, and the error goes on
     to the caller.
     """
@@ -69,8 +73,7 @@ def load_batch(warehouse: Warehouse, clean: DataFrame, run_id: str, load_date, l
         warehouse.quarantine(rows.where(~valid_products(rows)), run_id)
         suppliers = upsert_suppliers(warehouse.suppliers(), supplier_dimension(rows, load_date))
         products = upsert_products(warehouse.products(), build_product_fact(rows, load_time))
-        warehouse.write_version("suppliers", suppliers)
-        warehouse.write_version("products", products)
+        warehouse.write_tables(suppliers=suppliers, products=products, **(also or {}))
         loaded = warehouse.products()
         total = loaded.count()
     except Exception:
@@ -132,16 +135,41 @@ def fold_products(base: DataFrame, facts: DataFrame) -> DataFrame:
                         latest_non_null=("price", "price_usd"), latest=("quality_score", "ingested_at"))
 
 
-def fold_suppliers(base: DataFrame, clean: DataFrame, order: DataFrame) -> DataFrame:
-    """The supplier table after upserting every batch's supplier rows, in order, into ``base``."""
+def supplier_rows(base: DataFrame, clean: DataFrame, order: DataFrame) -> DataFrame:
+    """Stored suppliers and every batch's supplier rows, each with its order."""
     with_order = clean.join(order.select("batch_id", "landed_at", "__ord"), "batch_id")
     dims = supplier_dimension(with_order, F.to_date("landed_at"), keys=["batch_id", "__ord"])
-    rows = base.select(*SUPPLIER_COLUMNS, base_order().alias("__ord")).unionByName(
+    return base.select(*SUPPLIER_COLUMNS, base_order().alias("__ord")).unionByName(
         dims.select(*SUPPLIER_COLUMNS, "__ord"))
-    return fold_ordered(rows, "supplier_id", SUPPLIER_COLUMNS,
+
+
+def fold_suppliers(base: DataFrame, clean: DataFrame, order: DataFrame) -> DataFrame:
+    """The supplier table after upserting every batch's supplier rows, in order, into ``base``."""
+    return fold_ordered(supplier_rows(base, clean, order), "supplier_id", SUPPLIER_COLUMNS,
                         latest_non_null=("rating", "response_rate_pct"), latest=("last_seen",))
 
 
+def supplier_history(base: DataFrame, clean: DataFrame, order: DataFrame) -> DataFrame:
+    """Every profile (rating and response rate) that a supplier had in the supplier table, and when.
+
+    The batches' supplier rows are upserted in order: a value replaces the stored one unless it is
+    NULL. A new version starts only where that changes the stored profile; ``valid_from`` is the
+    landing time of the batch that changed it, NULL for a profile from ``base``, and ``valid_to``
+    that of the next version. A supplier has at most one row per batch, so its window is small.
+    """
+    profile = ("rating", "response_rate_pct")
+    by_supplier = Window.partitionBy("supplier_id").orderBy("__ord")
+    so_far = by_supplier.rowsBetween(Window.unboundedPreceding, 0)
+    stored = supplier_rows(base, clean, order).select(
+        "supplier_id", "__ord", F.first("name").over(so_far).alias("name"),
+        *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in profile])
+    same = F.lag(F.struct(*profile)).over(by_supplier).eqNullSafe(F.struct(*profile))
+    changes = stored.withColumn("__same", same).where(~F.col("__same"))
+    return changes.select(
+        "supplier_id", F.row_number().over(by_supplier).alias("version"), "name", *profile,
+        F.col("__ord.t").alias("valid_from"), F.lead("__ord.t").over(by_supplier).alias("valid_to"))
+
+
 def replay_warehouse(warehouse: Warehouse, raw: DataFrame, responses: DataFrame, lookups: DataFrame) -> DataFrame:
     """Folds every landed batch, in landing order, into the supplier and product tables of
     ``warehouse`` and returns the product table."""
@@ -156,8 +184,43 @@ def fold_into(warehouse: Warehouse, clean: DataFrame, order: DataFrame) -> None:
     the same batches in again changes nothing."""
     suppliers = fold_suppliers(warehouse.suppliers(), clean, order)
     products = fold_products(warehouse.products(), batch_facts(clean, order))
-    warehouse.write_version("suppliers", suppliers)
-    warehouse.write_version("products", products)
+    warehouse.write_tables(suppliers=suppliers, products=products)
+
+
+def compact_lake(warehouse: Warehouse, order: DataFrame) -> DataFrame:
+    """Replaces the warehouse's lake by its latest copy of each listing and returns it.
+
+    ``order`` tells which batch landed last (see ``batch_order``). Readers see the old lake until the
+    new one is complete. Compacting again changes nothing.
+    """
+    warehouse.replace_lake(latest_copies(warehouse.lake(), order))
+    return warehouse.lake()
+
+
+def repair_products(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
+    """Commits the product table with what depends on a price derived anew, and returns it."""
+    warehouse.write_tables(products=repaired_products(warehouse.products(), responses))
+    return warehouse.products()
+
+
+def load_crawl(warehouse: Warehouse, pages: DataFrame, lookups: DataFrame, run_id: str, load_date, load_time) -> DataFrame:
+    """Crawls the stored pages that the warehouse's checkpoint lacks and loads the listings found.
+
+    All listings form one batch in the order they were fetched. Products, suppliers and checkpoint
+    change together once the load is complete, so after a failure the same pages are crawled
+    again. No rate or country response belongs to a crawl; the fallbacks hold.
+    """
+    spark = pages.sparkSession
+    root = fresh_dir(spark, "crawl")
+    found = crawl_daily(pages, warehouse.table("checkpoint"), f"{root}/passes")
+    placed = found.repartitionByRange("fetched_at", "url", "card_pos").sortWithinPartitions("fetched_at", "url", "card_pos")
+    columns = [c for c in found.columns if c not in ("url", "listing_url", "pass_date", "fetched_at", "card_pos")]
+    placed.select(F.monotonically_increasing_id().alias("seq"), F.lit(run_id).alias("batch_id"),
+                  F.col("listing_url").alias("url"), *columns).write.parquet(f"{root}/listings")
+    no_responses = spark.createDataFrame([], SERVICE_RESPONSE)
+    clean = enrich_then_clean(spark.read.parquet(f"{root}/listings"), no_responses, lookups)
+    return load_batch(warehouse, clean, run_id, load_date, load_time, source="crawl",
+                      also={"checkpoint": stored_checkpoint(spark, f"{root}/passes")})
 
 
 def batch_metrics(raw: DataFrame, clean: DataFrame) -> DataFrame:

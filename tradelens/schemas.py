@@ -69,6 +69,11 @@ LOAD_RUNS = _schema([
     ("records_in", L), ("records_out", L), ("status", S),
 ])
 
+# A stored answer of the exchange-rate or country service.
+SERVICE_RESPONSE = _schema([
+    ("response_id", L), ("batch_id", S), ("service", S), ("fetched_at", TS), ("http_status", I), ("body", S),
+])
+
 SEARCH_PAGES = _schema([("url", S), ("category", S), ("html", S), ("fetched_at", TS)])
 
 # Raw listing rows extracted from search-result pages.
@@ -77,3 +82,6 @@ PAGE_LISTING = _schema([
     ("category", S), ("price_raw", S), ("price", D), ("currency", S), ("supplier", S),
     ("location", S), ("source", S), ("listing_url", S),
 ])
+
+# A listing found by a daily crawl pass.
+DAILY_LISTING = StructType([StructField("pass_date", DT), *PAGE_LISTING.fields])
