@@ -50,6 +50,7 @@ def test_page_text_without_its_frame(spark):
         "<p>one<br>two <b>bold</b><p>three<script>if (a</p>b) x</script></article><div id=comments>me too</div><footer>f</footer>"
     )
     plain = [f"<body><div class=top>Slogan</div><p>text {i}</p>" for i in range(4)]
+    plain[3] += "<div id=comments><article>a reply</article></div>"
     texts = [page, None, "", *plain, "<p>open <i>tag &lt;b&gt;"]
     rows = [(i, f"http://{'s' if 2 < i < 7 else i}.org/", text) for i, text in enumerate(texts)]
     found = html_extract.extract(spark.createDataFrame(rows, "page_id long, url string, html string"))
@@ -78,6 +79,32 @@ def test_template_text_inside_articles_goes(spark):
     assert got == [[f"Title {i}", f"one {i}", *["more"] * (i % 2), f"two {i}"] for i in range(5)]
 
 
+@pytest.mark.parametrize("pages", [2, 3, 30])
+def test_recipes_keep_their_headings_and_odd_class_names(spark, pages):
+    frames = [
+        '<div class="site no-sidebar">{}</div>', '<article class="post has-header-image">{}</article>', '<div class="market-share">{}</div>',
+        '<div class="sidebar"><article id="post-17">{}</article></div>',
+    ]
+    text = "<h2>Ingredients</h2><p>{0} eggs</p><h2>Method</h2><h3>First</h3><p>Beat {0} eggs</p><div class='site-footer'>f</div>"
+    rows = [
+        (at * 100 + i, f"http://host{at}.org/{i}", frame.format(f"<section id=part-{i}>{text.format(i)}</section>"))
+        for at, frame in enumerate(frames) for i in range(pages)
+    ]
+    found = html_extract.extract(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    for page_id, got in rows_of(found, "page_id", "text"):
+        i = page_id % 100
+        assert got == f"Ingredients\n{i} eggs\nMethod\nFirst\nBeat {i} eggs"
+
+
+def test_wrapper_does_not_grow_with_ids(spark):
+    pages = [f"<div id=post-{i} class='post-{i} post'><h1>Title {i}</h1><p>text {i}</p><p>Read more</p></div>" for i in range(50)]
+    wrappers = [html_extract.page_wrapper(html_extract.page_blocks(page)) for page in pages]
+    whole = wrappers[0]
+    for wrapper in wrappers[1:]:
+        whole = html_extract.align(whole, wrapper)
+    assert len(whole) == len(wrappers[0]) and len(html_extract.fixed_texts(whole)) == 1
+
+
 def test_secret_spans(spark):
     key, digest = "AKIA" + "Q7" * 8, "0f" * 14
     texts = [f"é password = 'hunter22' {key} {digest}", f"{key}{key}", "token=abc", None, "", "the_long_ordinary_name_of_things_12"]
@@ -112,6 +139,19 @@ def test_neighbours_match_brute_force(spark):
     assert nearest.nearest_neighbours(vectors.where("vec_id >= 900 AND vec_id < 1100"), F.lit(True)).count() == 0
 
 
+def test_each_query_finds_enough_neighbours_once(spark):
+    random_ = np.random.default_rng(8)
+    centres = random_.normal(size=(40, 16))
+    table = np.repeat(centres, 60, axis=0) + random_.normal(size=(2400, 16)) / 100
+    alone = -centres[:3] * 5  # far from everything, so their lists are almost empty
+    rows = [(i, row.tolist()) for i, row in enumerate(np.concatenate([alone, table]).astype(np.float32))]
+    vectors = spark.createDataFrame(rows * 2, "vec_id long, embedding array<float>")
+    found = nearest.nearest_neighbours(vectors, (F.col("id") < 3) | (F.col("id") % 100 == 0), k=5).toPandas()
+    ranks, ids = (found.groupby("query_id")[column].apply(list) for column in ("rank", "vec_id"))
+    assert len(ranks) == 3 + 24 and all(sorted(rank) == [1, 2, 3, 4, 5] for rank in ranks)
+    assert all(len(set(near)) == 5 for near in ids)
+
+
 @pytest.mark.parametrize("merges", [True, False])
 def test_tokens_round_trip_and_shared_words_agree(spark, merges):
     texts = ["<u>", "▁", "a", "b", "ab", "▁a", "ba", "▁ab", "bab"]

@@ -4,8 +4,8 @@ Pages of one host come from the same template. Their block streams are aligned o
 a union-free regular expression: a sequence of blocks, each fixed text or a text slot, where blocks that
 some pages lack become optional and runs of alike blocks become repeated groups. Text is fixed if every page
 with its place has it there and several different pages do; copies of a page count once. Fixed text is the
-template's own (a slogan, a notice) and no main text, inside an article too; the other texts are the slots.
-Tags only tell which slots are the article's.
+template's own (a slogan, a notice) and no main text, inside an article too; the other texts are the slots. A fixed
+heading right above a slot names that slot's text and stays with it. Tags only tell which slots are the article's.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.llm.page_blocks import Block, page_blocks
+from tradelens.llm.texts import staged
 from tradelens.llm.url_filters import url_host
 
 #: Different pages that must agree before a text counts as fixed.
@@ -144,9 +145,20 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def main_text(page: str | None, fixed: set[int]) -> str:
-    """The page's text slots, one per line: all blocks but ``fixed`` texts, and of these the article's if it has any."""
-    slots = [block for block in page_blocks(page or "") if not fixed or block_key(block) not in fixed]
-    return "\n".join([block.text for block in slots if block.main] or [block.text for block in slots])
+    """The page's text slots with the headings above them, one per line: the article's, if it has any, else all.
+
+    An article inside an element named like a sidebar or the comments counts only if there is no other text.
+    """
+    slots, slot_below = [], None
+    for block in reversed(page_blocks(page or "")):
+        names_slot = block.heading and slot_below is not None and slot_below.main == block.main
+        is_slot = not fixed or block_key(block) not in fixed or names_slot
+        if is_slot:
+            slots.append(block)
+        slot_below = block if is_slot else None
+    slots.reverse()
+    plain = [block for block in slots if not block.marked] or slots
+    return "\n".join(block.text for block in [block for block in plain if block.main] or plain)
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -158,7 +170,8 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     table = pages.select(
         F.col(id_col).alias("page_id"), F.col(url_col).cast("string").alias("url"), F.col(html_col).cast("string").alias("html")
     ).withColumn("host", url_host(F.col("url")))
-    fixed = infer_wrappers(table).where(F.size("fixed") > 0)
+    # Written first, so that Spark knows its size and leaves the pages where they are if it is small.
+    fixed = staged(infer_wrappers(table).where(F.size("fixed") > 0), "page-templates")
     kind = table.schema["page_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
