@@ -86,8 +86,10 @@ def scan_list(
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """``(query id, neighbour ids, cosines)`` of up to ``k`` neighbours of each query within one list.
 
-    ``bounds`` are cosines that a neighbour must reach.
+    ``bounds`` are cosines that a neighbour must reach. An id that occurs more than once counts once.
     """
+    base_ids, first = np.unique(base_ids, return_index=True)
+    base = base[first]
     exact, wanted = unit(base), unit(queries)
     turned, aims = exact @ rotation, wanted @ rotation
     size = turned.shape[1]
@@ -133,8 +135,9 @@ def _search(index: DataFrame, probes: DataFrame, lists: Lists, k: int) -> DataFr
 
 
 def best_of(found: DataFrame, k: int) -> DataFrame:
-    """The ``k`` highest scores of each query, ties to the smaller id, ranked from 1."""
+    """The ``k`` highest scores of each query, each id once, ties to the smaller id, ranked from 1."""
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
@@ -154,7 +157,9 @@ def nearest_neighbours(
     ``is_query`` is a condition on the column ``id``. Ranks count from 1, ties go to the smaller id; fewer
     candidates give fewer rows. Null, empty, zero and non-finite vectors take no part, nor do those whose
     length is not the most common one. Lists are fitted on ``sample_rows`` vectors, the first by hash of their
-    id, and so many are probed that ``recall`` of the sample's neighbours are found; every vector is indexed.
+    id, and so many are probed that ``recall`` of the sample's neighbours are found; every vector is indexed. Queries
+    with fewer than ``k`` neighbours in those lists go on to the next nearest ones until they have ``k`` or no list is left.
+    An id that occurs more than once is one candidate and one query (with its least vector).
     """
     table = usable(vectors, id_col, vector_col)
     sizes = table.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
@@ -168,10 +173,23 @@ def nearest_neighbours(
     first = staged(_placed(table, lists, 1).drop("rank"), "vector-lists")
     shares = first.groupBy("list").agg(F.ceil(F.count("*") / SHARD).cast("int").alias("shards"))
     index = first.join(shares, "list").select("list", F.pmod(F.xxhash64("id"), "shards").cast("int").alias("shard"), "id", "vector")
-    probes = staged(_placed(table.where(is_query), lists, lists.probes), "vector-probes")
+    queries = table.where(is_query).groupBy("id").agg(F.min("vector").alias("vector"))
+    probes = staged(_placed(queries, lists, lists.probes), "vector-probes")
     near = probes.where("rank = 0").withColumn("bound", F.lit(-2.0))
     near = staged(_search(index, near, lists, k), "vector-near")
     bounds = near.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).otherwise(-2.0).alias("bound"))
     rest = probes.where("rank > 0").join(bounds, F.col("id") == F.col("query_id"), "left").drop("query_id")
     far = _search(index, rest.withColumn("bound", F.coalesce("bound", F.lit(-2.0))), lists, k)
-    return best_of(near.drop("rank").union(far.drop("rank")), k).select("query_id", "rank", "vec_id", "score")
+    found = staged(best_of(near.drop("rank").union(far.drop("rank")), k), "vector-found")
+
+    probed, own = lists.probes, probes.where("rank = 0").select("id", "vector")
+    while probed < len(lists.centroids):
+        done = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+        short = staged(own.join(done, "id", "left_anti"), "vector-short")
+        if short.isEmpty():
+            break
+        wider = min(4 * probed, len(lists.centroids))
+        more = _placed(short, lists, wider).where(F.col("rank") >= probed).withColumn("bound", F.lit(-2.0))
+        found = staged(best_of(found.drop("rank").union(_search(index, more, lists, k)), k), "vector-found")
+        probed = wider
+    return found.select("query_id", "rank", "vec_id", "score")
