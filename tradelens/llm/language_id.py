@@ -18,6 +18,8 @@ from tradelens.llm.texts import utf8_blocks
 
 UNDETERMINED = "und"
 FEATURES = 4096
+#: Bytes of text scored at once; each takes about 40 bytes of memory.
+SCORED_BYTES = 2 << 20
 
 #: Families of common language codes; any other code is a family of its own.
 FAMILIES = {
@@ -183,7 +185,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     @F.arrow_udf("lang string, score double, letters boolean")
     def found(texts: pa.Array) -> pa.Array:
         names, scores, lettered = [], [np.zeros(0)], []
-        for _, _, octets, offsets in utf8_blocks(texts):
+        for _, _, octets, offsets in utf8_blocks(texts, SCORED_BYTES):
             codes, (starts, ends) = letter_trigrams(octets, offsets)
             margins = np.tile(model.biases, (len(starts), 1))
             for machine in range(margins.shape[1]):
