@@ -290,6 +290,19 @@ def run_batches(warehouse: Warehouse, raw: DataFrame, responses: DataFrame, look
     return metrics.withColumn("status", F.lit("success"))
 
 
+def batch_run_id(source: str, run_tag: str) -> Column:
+    """Audit id of one batch's load within a run, from its ``batch_id``."""
+    return F.concat(F.lit("run-"), hash_id(F.lit(source), F.col("batch_id"), F.lit(run_tag), length=D.AUDIT_ID_HEX))
+
+
+def late_runs(counts: DataFrame, source: str, run_tag: str) -> DataFrame:
+    """Audit rows, from ``(batch_id, rows)``, for records that came after their batch was loaded."""
+    now = F.lit(_now()).cast("timestamp_ntz")
+    return counts.select(
+        batch_run_id(source, run_tag).alias("run_id"), "batch_id", F.lit(source).alias("source"), now.alias("started_at"),
+        now.alias("finished_at"), F.col("rows").alias("records_in"), F.lit(None).alias("records_out"), F.lit("late").alias("status"))
+
+
 def load_group(warehouse: Warehouse, clean: DataFrame, order: DataFrame, metrics: DataFrame,
                run_tag: str, source: str, load_id: str) -> None:
     """Loads the clean rows of some consecutive batches: the lake (each batch tagged with its own
@@ -299,7 +312,7 @@ def load_group(warehouse: Warehouse, clean: DataFrame, order: DataFrame, metrics
     Doing it again under the same ``load_id``, after a stop, neither loses nor repeats a row.
     """
     started = _now()
-    run_id = F.concat(F.lit("run-"), hash_id(F.lit(source), F.col("batch_id"), F.lit(run_tag), length=D.AUDIT_ID_HEX))
+    run_id = batch_run_id(source, run_tag)
 
     def record(totals: DataFrame, status: str) -> None:
         warehouse.append_audit(metrics.join(totals, "batch_id").select(

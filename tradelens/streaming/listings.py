@@ -1,70 +1,71 @@
-"""Streaming versions of the listing jobs over landed batch files.
+"""Streaming versions of the listing jobs over landed batches.
 
-Landed batches arrive as files in a folder (one file per batch, in landing order). Each
-job reads them with Structured Streaming, keeps its state in a checkpoint folder, and can
-be stopped and restarted from that checkpoint without losing or repeating results.
+A landed batch is a folder of files, however many, below ``batches/`` of the landing folder. Once it is
+complete, a small marker below ``complete/`` says so, and only then do the jobs that need whole batches
+start on it. Each job keeps its progress in a checkpoint folder and can be stopped and restarted
+without losing or repeating results.
 """
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructType
 
 from tradelens.functions.numbers import coerce_number
 from tradelens.functions.times import utc_instant, utc_wall_clock
-from tradelens.operators.clean import category_label
+from tradelens.operators.clean import category_label, dedup_listings
 from tradelens.schemas import RAW_LISTING
 
-# The state functions travel with the tasks, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+MARKER = StructType().add("delivery", StringType())
+SEEN = StructType().add("id", StringType()).add("epoch", IntegerType())
+
 
-SEEN_STATE = StructType([StructField("seq", LongType())])
+def land_batch(rows: DataFrame, landing_dir: str, delivery: str) -> None:
+    """Lands the records of one batch under the name ``delivery``, then marks them complete."""
+    rows.select(*RAW_LISTING.fieldNames()).write.parquet(f"{landing_dir}/batches/{delivery}")
+    marker = rows.sparkSession.createDataFrame([(delivery,)], MARKER)
+    marker.coalesce(1).write.json(f"{landing_dir}/complete/{delivery}")
 
 
-def read_landed(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of raw listing records from Parquet batch files landing in ``landing_dir``."""
+def read_landed(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
+    """A stream of raw listing records from the batch files landing in ``landing_dir``, file by file."""
     return (spark.readStream.schema(RAW_LISTING)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing_dir))
-
-
-def _first_arrival(key, frames, state):
-    """Emits the lowest-seq record of an id the first time the id is seen, never again."""
-    if state.exists:
-        for _ in frames:
-            pass
-        return
-    best = None
-    for frame in frames:
-        row = frame.loc[[frame["seq"].idxmin()]]
-        if best is None or row["seq"].iloc[0] < best["seq"].iloc[0]:
-            best = row
-    if best is not None:
-        state.update((int(best["seq"].iloc[0]),))
-        yield best
-
-
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each listing id once, at its first arrival; records with a NULL id count as one id.
-
-    State is one seq per id seen so far, kept in the stream's checkpoint.
+            .option("maxFilesPerTrigger", files_per_trigger)
+            .parquet(f"{landing_dir}/batches/*/*.parquet"))
+
+
+def for_each_delivery(spark: SparkSession, landing_dir: str, checkpoint_dir: str, apply) -> None:
+    """Calls ``apply(records, delivery, epoch)`` for every complete batch landed so far, in landing order.
+
+    ``records`` are read from the batch's own files only. After a stop, the call that was under way is repeated.
     """
-    return stream.groupBy("id").applyInPandasWithState(
-        _first_arrival, RAW_LISTING, SEEN_STATE, "append", GroupStateTimeout.NoTimeout)
+    def each(markers: DataFrame, epoch: int) -> None:
+        for (delivery,) in markers.collect():  # one marker
+            apply(spark.read.schema(RAW_LISTING).parquet(f"{landing_dir}/batches/{delivery}"), delivery, epoch)
+
+    (spark.readStream.schema(MARKER).option("maxFilesPerTrigger", 1).json(f"{landing_dir}/complete/*/*.json")
+     .writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def run_dedup(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
-    """Runs the dedup stream over everything landed so far and returns all rows emitted."""
-    query = (first_arrivals(read_landed(spark, landing_dir))
-             .writeStream.format("parquet").outputMode("append")
-             .option("path", out_dir).option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.schema(RAW_LISTING).parquet(out_dir)
+    """Emits each listing id once, at its first arrival, and returns all rows emitted so far.
+
+    A batch is one unit, so the order of its files doesn't matter. Its first record per id (NULL
+    counts as one id) goes out unless an earlier batch had the id. ``out_dir`` keeps the rows, and beside them the ids seen, by
+    batch; a batch repeated after a stop replaces its own.
+    """
+    def emit(records: DataFrame, delivery: str, epoch: int) -> None:
+        # Listing the folder with a fixed schema works before the first batch too.
+        seen = spark.createDataFrame([], SEEN) if epoch == 0 else spark.read.schema(SEEN).parquet(f"{out_dir}/seen")
+        seen = seen.where(F.col("epoch") < epoch).select(F.col("id").alias("seen_id"))
+        first = dedup_listings(records)
+        new = first.join(seen, first["id"].eqNullSafe(seen["seen_id"]), "left_anti")
+        new.write.mode("overwrite").parquet(f"{out_dir}/rows/epoch={epoch}")
+        written = spark.read.schema(RAW_LISTING).parquet(f"{out_dir}/rows/epoch={epoch}")
+        written.select("id").write.mode("overwrite").parquet(f"{out_dir}/seen/epoch={epoch}")
+
+    for_each_delivery(spark, landing_dir, checkpoint_dir, emit)
+    return spark.read.schema(RAW_LISTING).parquet(f"{out_dir}/rows").select(*RAW_LISTING.fieldNames())
 
 
 def hourly_category_counts(stream: DataFrame, lateness: str = "30 days") -> DataFrame:
@@ -109,25 +110,25 @@ def run_warehouse_merge(spark: SparkSession, landing_dir: str, warehouse, respon
                         lookups: DataFrame, checkpoint_dir: str, source: str = "stream") -> DataFrame:
     """Merges each landed batch into ``warehouse`` as it arrives and returns the product table.
 
-    A micro-batch applies only batches this stream (``source``) has not recorded as loaded,
-    in landing order, then records them; a batch replayed after a restart is therefore never
-    applied twice. All files of a batch must have landed before the stream starts on it.
+    Every load is recorded in the audit under its delivery, so one that is repeated after a restart is
+    never applied twice. Records of a batch that was merged before, delivered later under another
+    name, cannot be merged in their place any more: they are kept in the warehouse's ``late`` folder, and the audit
+    reports them as a run with status ``late``.
     """
     from tradelens.plans import loading
 
-    def apply(micro: DataFrame, epoch: int) -> None:
-        audit = warehouse.audit()
-        done = audit.where((F.col("status") == "success") & (F.col("source") == source)).select("batch_id")
-        arrived = micro.select("batch_id").distinct().join(done, "batch_id", "left_anti")
-        # A batch can have several files; its first one brings in the whole batch.
-        landed = spark.read.schema(RAW_LISTING).parquet(landing_dir)
-        todo = landed.join(arrived, "batch_id", "left_semi")
-        if todo.isEmpty():
-            return
-        loading.run_batches(warehouse, todo, responses, lookups, run_tag=f"epoch{epoch}", source=source)
-
-    query = (read_landed(spark, landing_dir).writeStream.foreachBatch(apply)
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    def merge(records: DataFrame, delivery: str, epoch: int) -> None:
+        done = warehouse.audit().where((F.col("source") == source) & (F.col("status") == "success"))
+        done = done.select("batch_id", (F.col("run_id") == loading.batch_run_id(source, delivery)).alias("same"))
+        merged = records.join(done, "batch_id", "left_semi")
+        if not merged.isEmpty():
+            late = records.join(done.where("NOT same"), "batch_id", "left_semi")
+            late.write.mode("overwrite").parquet(warehouse.path(f"late/{delivery}"))
+            counts = late.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
+            warehouse.append_audit(loading.late_runs(counts, source, delivery))
+        new = records.join(done, "batch_id", "left_anti")
+        if not new.isEmpty():
+            loading.run_batches(warehouse, new, responses, lookups, run_tag=delivery, source=source)
+
+    for_each_delivery(spark, landing_dir, checkpoint_dir, merge)
     return warehouse.products()
