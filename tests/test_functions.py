@@ -121,11 +121,12 @@ def test_ranked_quantiles_match_exact_percentile(spark, partitions):
     rows += [("cold", float(v)) for v in (5, 1, 1, 9, 3, 3, 3, 100)]
     rows += [(None, float(v)) for v in (2, 4, 8)]
     rows += [("single", 42.0), ("empty", None), ("empty", float("nan")), ("cold", None), ("hot", float("nan"))]
+    rows += [("hot", 7.0)] * 700  # one value on more than half of all rows
     df = spark.createDataFrame(rows * 2, "g string, v double")
     qs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
     names = [f"q{i}" for i in range(len(qs))]
     got = {r["g"]: [r[n] for n in names]
-           for r in ranked_quantiles(df, "v", qs, ["g"], names, partitions=partitions).collect()}
+           for r in ranked_quantiles(df.repartition(partitions), "v", qs, ["g"], names).collect()}
     clean = df.where(F.col("v").isNotNull() & ~F.isnan("v"))
     expected = {r["g"]: list(r["p"]) for r in
                 clean.groupBy("g").agg(F.percentile("v", F.array(*[F.lit(q) for q in qs])).alias("p")).collect()}
@@ -138,7 +139,7 @@ def test_ranked_quantiles_without_groups(spark):
     from tradelens.functions.stats import ranked_quantiles
 
     df = spark.createDataFrame([(float(v),) for v in (7, 1, 3, 3, 10)], "v double")
-    row = ranked_quantiles(df, "v", [0.25, 0.5, 0.9], names=["a", "b", "c"], partitions=4).collect()
+    row = ranked_quantiles(df, "v", [0.25, 0.5, 0.9], names=["a", "b", "c"]).collect()
     assert len(row) == 1 and [row[0]["a"], row[0]["b"], row[0]["c"]] == pytest.approx([3.0, 3.0, 8.8])
 
 
@@ -154,6 +155,6 @@ def test_value_bucket_never_decreases_and_quantiles_span_signs(spark):
     assert buckets == sorted(buckets)
     qs = [0.0, 0.05, 0.5, 0.95, 1.0]
     names = ["a", "b", "c", "d", "e"]
-    got = ranked_quantiles(df.where("abs(v) != 'Infinity'"), "v", qs, names=names, partitions=5).collect()[0]
+    got = ranked_quantiles(df.where("abs(v) != 'Infinity'"), "v", qs, names=names).collect()[0]
     want = df.where("abs(v) != 'Infinity'").agg(F.percentile("v", F.array(*[F.lit(q) for q in qs]))).collect()[0][0]
     assert [got[n] for n in names] == pytest.approx(list(want))

@@ -26,3 +26,18 @@ def test_charts_count_every_listing(spark, small):
     assert sum(map(int, bins.values())) == labelled.where("price IS NOT NULL").count()
     rates = values(charts, "chart", "response_boxplot", "n")
     assert sum(map(int, rates.values())) == labelled.where("response_rate_pct IS NOT NULL").count()
+
+
+def test_keyword_estimates_stay_within_their_bound(spark):
+    from tradelens.operators.approx import approx_title_keywords
+    from tradelens.operators.profile import title_keywords
+
+    rare = [(f"Common{i % 40} rare{i} another{i} third{i}",) for i in range(20_000)]
+    often = [(f"common{i % 7} steel",) for i in range(3_000)]
+    clean = spark.createDataFrame(rare + often + [(None,), ("",)], "title string").repartition(5)
+    total, tracked = 86_000, 4_000
+    exact = dict(map(tuple, title_keywords(clean, n=100_000).collect()))
+    found = dict(map(tuple, approx_title_keywords(clean, n=8, tracked_words=tracked).collect()))
+    assert len(found) == 8 and set(found) == {"steel", *(f"common{i}" for i in range(7))}
+    assert all(abs(count - exact[word]) <= 4 / tracked * total for word, count in found.items())
+    assert approx_title_keywords(clean.limit(0)).count() == 0

@@ -33,14 +33,12 @@ def approx_distinct_suppliers(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_title_keywords(clean: DataFrame, n: int = 30) -> DataFrame:
-    """The ``n`` most frequent title words with their counts.
+def approx_title_keywords(clean: DataFrame, n: int = 30, tracked_words: int = 10_000) -> DataFrame:
+    """The ``n`` most frequent title words with their estimated counts.
 
-    Counting is a grouped aggregate with map-side partial counts, so each task ships one row
-    per distinct word it saw, never one per occurrence; memory is bounded by the vocabulary,
-    not by the number of titles, and the counts carry no error.
+    Every task keeps a frequent-items summary of at most ``tracked_words`` words, and the summaries are
+    merged, so memory and shuffle depend on the allowed error and not on the vocabulary. A count is off by
+    less than 4 / ``tracked_words`` of all words, and exact while no more different words than that occur.
     """
-    return (
-        title_words(clean).groupBy("word").agg(F.count(F.lit(1)).alias("n_est"))
-        .orderBy(F.desc("n_est"), F.asc("word")).limit(n)
-    )
+    top = title_words(clean).agg(F.expr(f"approx_top_k(word, {n}, {tracked_words})").alias("top"))
+    return top.select(F.inline("top").alias("word", "n_est"))
