@@ -73,6 +73,8 @@ CASES = {
     "supplier_history": (Q.SUPPLIER_HISTORY, False),
     "compact_listing_lake": (Q.COMPACT_LISTING_LAKE, False),
     "match_split_offers": (Q.MATCH_SPLIT_OFFERS, False),
+    "suspect_prices": (Q.SUSPECT_PRICES, False),
+    "compare_offers": (Q.COMPARE_OFFERS, False),
 }
 
 

@@ -66,3 +66,24 @@ def test_second_crawl_pass_continues_from_the_first(spark, small, tmp_path):
     assert found > 0
     assert jobs.ingest_search_pages(spark, small, root).count() == 0
     assert crawled_listings(spark, root).count() == found
+
+
+def test_selector_report_counts_gaps_and_missed_cards(spark):
+    t = dt.datetime(2026, 1, 1, 5)
+    mixed = ('<div class="prd-card"><a class="prd-name" href="">A</a><span class="price">5</span></div>'
+             '<div class="prd-card"><li class="listing">inside</li></div><li class="listing"><h2>B</h2></li>'
+             '<div class="product-item"><div class="prd-card"><h3>C</h3><a href="/c">c</a></div></div>')
+    rows = [("u1", "c", mixed, t), ("u1", "c", mixed, t), ("u2", "c", "<p>none</p>", t), ("u3", "c", f"&#{'9' * 5000};", t), ("u4", "c", None, t)]
+    pages = spark.createDataFrame(rows, "url string, category string, html string, fetched_at timestamp_ntz")
+    got = {r.card_selector: tuple(r)[2:] for r in PG.monitor_selectors(pages).collect()}
+    assert got == {D.CARD_SELECTORS[0]: (1, 3, 1, 1, 2, 3, 3, 2), "none": (2, 0, 0, 0, 0, 0, 0, 0)}
+
+
+def test_links_become_absolute(spark):
+    t = dt.datetime(2026, 1, 1)
+    cards = "".join(f'<div class="prd-card"><h3>T</h3>{link}</div>' for link in (
+        '<a href="/p/1">x</a>', '<a href="https://else.where/2">x</a>', "<a>x</a>", '<a href="p 3">x</a>'))
+    pages = spark.createDataFrame([("u", "c", cards, t)], "url string, category string, html string, fetched_at timestamp_ntz")
+    got = {r.card_pos: (r.href, r.listing_url) for r in PG.resolve_urls(pages).collect()}
+    assert got == {1: ("/p/1", D.SITE_BASE + "/p/1"), 2: ("https://else.where/2", "https://else.where/2"),
+                   3: (None, D.SITE_BASE), 4: ("p 3", D.SITE_BASE + "p 3")}

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tradelens.operators.repair import repaired_products
+from tradelens.operators.repair import backfilled_products, repaired_products
 from tradelens.plans import jobs, loading
 from tradelens.plans.store import Warehouse
 from tradelens.schemas import CLEAN_LISTING, PRODUCT_FACT, SERVICE_RESPONSE, SUPPLIER_DIM
@@ -50,6 +50,27 @@ def test_prices_follow_the_rate_of_their_load(spark):
     assert sorted(map(str, repaired_products(fixed, responses).collect())) == sorted(map(str, fixed.collect()))
 
 
+def test_only_empty_enrichment_is_filled(spark):
+    def answer(number, service, day, body):
+        return {"response_id": number, "batch_id": "b", "service": service, "fetched_at": at(day), "http_status": 200, "body": body}
+
+    responses = rows(
+        spark, SERVICE_RESPONSE, answer(1, "fx", 1, '{"result": "success", "rates": {"USD": 0.5}}'),
+        answer(2, "geo", 1, '[{"region": "Europe", "subregion": "Old"}]'), answer(3, "geo", 2, '[{"region": "", "subregion": "New"}]'),
+        answer(4, "geo", 3, '{"region": "Africa"}'), answer(5, "geo", 4, '[1, {"region": "Africa"}]'))
+    lookups = spark.createDataFrame([("steel pipe", '[{"word": "tube"}]', at(1))], "query string, payload string, fetched_at timestamp_ntz")
+    full = {"title": "t", "related_keywords": "k", "price_usd": 1.0, "price_eur": 2.0, "country_region": "r", "country_subregion": "s"}
+    products = rows(
+        spark, PRODUCT_FACT, {"id": "full", "price": 10.0, "ingested_at": at(5), **full},
+        {"id": "empty", "title": "Steel Pipe 5", "price": 10.0, "ingested_at": at(5), "country_region": ""},
+        {"id": "unpriced", "title": "x", "price": float("nan"), "ingested_at": at(5), "price_usd": 3.0})
+    filled = backfilled_products(products, lookups, responses)
+    columns = ["id", "related_keywords", "price_usd", "price_eur", "country_region", "country_subregion"]
+    assert sorted(map(tuple, filled.select(columns).collect())) == [
+        ("empty", "tube", 5.0, 0.11, "Europe", "New"), ("full", "k", 1.0, 2.0, "r", "s"), ("unpriced", "", 3.0, None, "Europe", "New")]
+    assert sorted(map(str, backfilled_products(filled, lookups, responses).collect())) == sorted(map(str, filled.collect()))
+
+
 def test_repaired_warehouse_keeps_its_products(spark, small, tmp_path):
     root = str(tmp_path / "store")
     fixed = jobs.repair_stale_products(spark, small, root)

@@ -41,3 +41,35 @@ def test_keyword_estimates_stay_within_their_bound(spark):
     assert len(found) == 8 and set(found) == {"steel", *(f"common{i}" for i in range(7))}
     assert all(abs(count - exact[word]) <= 4 / tracked * total for word, count in found.items())
     assert approx_title_keywords(clean.limit(0)).count() == 0
+
+
+def test_titles_suggest_their_category(spark, medium):
+    from tradelens.operators.categories import suggest_categories
+    from tradelens.plans import jobs
+
+    found = jobs.fill_missing_categories(spark, medium).collect()
+    known = [r.known_category == r.suggested_category for r in found if r.known_category]
+    assert len(known) > 100 and sum(known) >= 0.9 * len(known)
+
+    rows = [(1, "Steel  pipe", "Metal"), (2, "steel rod", " metal "), (3, "silk scarf", "cloth"), (4, "STEEL scarf pipe", None),
+            (5, "unknown", ""), (10, "Silk", "cloth"), (6, " ", None), (7, None, None)]
+    clean = spark.createDataFrame(rows, "seq long, title string, category string")
+    assert sorted(map(tuple, suggest_categories(clean).collect()), key=str) == [
+        (10, "cloth", "cloth"), (4, None, "metal"), (5, None, "metal")]
+    assert {r.suggested_category for r in suggest_categories(clean.where("category IS NULL")).collect()} == {None}
+
+
+def test_a_query_over_two_views(spark, small):
+    from tradelens.plans import jobs
+
+    sql = "SELECT (SELECT sum(total_listings) FROM v_region_summary) AS a, count(*) AS b FROM products WHERE region IS NOT NULL"
+    row, = jobs.warehouse_sql(spark, small, sql).collect()
+    assert row.a == row.b > 0
+
+
+def test_one_category_reads_one_partition(spark, small):
+    from tradelens.plans import jobs
+
+    files = {file.split("/category=")[1].split("/")[0] for file in jobs.scan_partition_pruned(spark, small).inputFiles()}
+    plan = jobs.scan_partition_pruned(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "textile-fabric" in files and "PartitionFilters: [isnotnull(category" in plan

@@ -596,6 +596,29 @@ SELECT url, offer_url, offer_ids, offer_records FROM offer JOIN (
   SELECT offer_url, count(DISTINCT id) AS offer_ids, count(*) AS offer_records FROM r JOIN offer USING (url) GROUP BY offer_url
 ) USING (offer_url)"""
 
+_PRICE = f"coalesce({_num('price')}, {_parse('price_raw')})"
+SUSPECT_PRICES = f"""
+WITH p AS (SELECT * REPLACE ({_PRICE} AS price) FROM listings_raw
+  WHERE url NOT IN ('', '{D.SITE_BASE}') AND {_PRICE} BETWEEN {D.PRICE_MIN} AND {D.PRICE_MAX}),
+u AS (SELECT url, CASE WHEN count(*) >= 3 THEN median(price) END AS usual_price
+  FROM (SELECT DISTINCT * EXCLUDE (seq) FROM p) GROUP BY url)
+SELECT seq, url, price, usual_price, price >= 10 * usual_price OR price <= usual_price / 10 AS suspect FROM p JOIN u USING (url)"""
+
+def _tidy(x):
+    return f"regexp_replace(regexp_replace(coalesce({x}, ''), '{WS}+', ' ', 'g'), '^ | $', '', 'g')"
+
+
+COMPARE_OFFERS = _with_clean(f"""
+SELECT o.seq, o.price, count(DISTINCT r.rival) AS suppliers,
+  arg_min(r.seq, (r.price, r.seq)) FILTER (WHERE r.rival <> o.rival) AS rival_seq,
+  arg_min(r.supplier, (r.price, r.seq)) FILTER (WHERE r.rival <> o.rival) AS rival_supplier,
+  min(r.price) FILTER (WHERE r.rival <> o.rival) AS rival_price
+FROM offer o JOIN offer r ON o.words = r.words AND o.unit = r.unit GROUP BY o.seq, o.price""").replace(
+    "SELECT o.seq, o.price", f""", offer AS (SELECT seq, price, supplier, unit, lower({_tidy('supplier')}) AS rival,
+  list_sort(list_distinct(string_split(lower({_tidy('title')}), ' '))) AS words FROM clean
+  WHERE price IS NOT NULL AND {_tidy('title')} <> '' AND {_tidy('supplier')} <> '' AND {_tidy('unit')} <> '')
+SELECT o.seq, o.price""", 1)
+
 # Per batch; batches are ordered by landing time, then batch_id.
 SUPPLIER_CHURN = """
 WITH b AS (SELECT batch_id, min(landed_at) AS t FROM listings_raw GROUP BY batch_id),

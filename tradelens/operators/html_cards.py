@@ -109,6 +109,17 @@ def compile_selector(selector: str):
     return matches
 
 
+def find_cards(root: Element, card_selectors) -> tuple[str | None, list[Element]]:
+    """The first card selector that matches anything, and all elements it matches (nested ones count)."""
+    elements = list(root.descendants())
+    for selector in card_selectors:
+        test = compile_selector(selector)
+        cards = [el for el in elements if test(el)]
+        if cards:
+            return selector, cards
+    return None, []
+
+
 def extract_cards(html: str, card_selectors, field_selectors: dict):
     """Cards of one page: a list of (card_pos, fields, href) with 1-based positions.
 
@@ -117,14 +128,11 @@ def extract_cards(html: str, card_selectors, field_selectors: dict):
     when absent. The link is the title element when it is an ``a``, else the card's first
     ``a[href]``; href is None when there is no link or it has no href.
     """
-    root = parse(html)
-    elements = list(root.descendants())
-    cards = []
-    for selector in card_selectors:
-        test = compile_selector(selector)
-        cards = [el for el in elements if test(el)]
-        if cards:
-            break
+    return card_fields(find_cards(parse(html), card_selectors)[1], field_selectors)
+
+
+def card_fields(cards: list[Element], field_selectors: dict):
+    """Position, fields and link of each card, as ``extract_cards`` describes them."""
     tests = {name: compile_selector(sel) for name, sel in field_selectors.items()}
     any_link = compile_selector("a[href]")
     out = []
@@ -143,3 +151,29 @@ def extract_cards(html: str, card_selectors, field_selectors: dict):
         href = link.attrs.get("href") if link is not None else None
         out.append((pos, fields, href))
     return out
+
+
+def selector_fit(html: str, card_selectors, field_selectors: dict) -> tuple[str | None, list[int]]:
+    """The selector that supplies the page's cards, and counts that tell how well the selectors fit.
+
+    The counts are cards, missed cards, cards without each field of ``field_selectors``, and cards without
+    a link. A missed card matches another card selector, but neither holds a card nor lies in one.
+    """
+    root = parse(html)
+    selector, cards = find_cards(root, card_selectors)
+    chosen, around = set(map(id, cards)), set()
+    for card in cards:
+        while card is not None and id(card.parent) not in around:
+            around.add(id(card.parent))
+            card = card.parent
+
+    def inside(el: Element) -> bool:
+        while el is not None and id(el) not in chosen:
+            el = el.parent
+        return el is not None
+
+    any_card = compile_selector(",".join(card_selectors))
+    missed = sum(any_card(el) and id(el) not in around and not inside(el) for el in root.descendants())
+    found = card_fields(cards, field_selectors)
+    gaps = [sum(not fields[name] for _, fields, _ in found) for name in field_selectors]
+    return selector, [len(cards), missed, *gaps, sum(not href for *_, href in found)]

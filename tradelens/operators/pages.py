@@ -119,6 +119,33 @@ def page_cards(pages: DataFrame, **selectors) -> DataFrame:
     return parsed_pages(pages, **selectors).where(F.col("card_pos") > 0).drop("error")
 
 
+def monitor_selectors(pages: DataFrame, card_selectors=None, field_selectors=None) -> DataFrame:
+    """Per day and card selector that supplied a page's cards: pages, cards, missed cards, and cards without a field or link.
+
+    Pages that no selector matches, or that cannot be parsed, are counted under "none". Growing
+    counts there, or of missed cards and fields, show that the site's HTML has changed.
+    """
+    card_selectors = list(card_selectors or D.CARD_SELECTORS)
+    field_selectors = dict(field_selectors or D.FIELD_SELECTORS)
+    counts = ["cards", "missed_cards", *(f"no_{field}" for field in field_selectors), "no_link"]
+
+    def fits(batches):
+        for batch in batches:
+            rows = []
+            for fetched_at, html in zip(batch["fetched_at"], batch["html"]):
+                try:
+                    selector, found = html_cards.selector_fit(html, card_selectors, field_selectors)
+                except Exception:  # an unreadable page fits no selector
+                    selector = None
+                rows.append((fetched_at, selector or "none", *(found if selector else [0] * len(counts))))
+            yield pd.DataFrame(rows, columns=["fetched_at", "card_selector", *counts])
+
+    fetched = pages.where(F.col("html").isNotNull()).distinct().select("fetched_at", "html")
+    fit = fetched.mapInPandas(fits, f"fetched_at timestamp_ntz, card_selector string, {' long, '.join(counts)} long")
+    return fit.groupBy(F.to_date("fetched_at").alias("fetch_date"), "card_selector").agg(
+        F.count(F.lit(1)).alias("pages"), *[F.sum(c).alias(c) for c in counts])
+
+
 def resolve_url(href, base: str = D.SITE_BASE):
     """An href kept when it starts with "http", else appended to the site base verbatim."""
     h = F.col(href) if isinstance(href, str) else href

@@ -1,6 +1,7 @@
-"""Repairing stored products whose derived prices no longer fit their price.
+"""Repairing stored products: derived prices that no longer fit, and enrichment that never came.
 
-An upsert replaces a product's INR and USD price but not its EUR price, price band or anomaly flag.
+An upsert replaces a product's INR and USD price but not its EUR price, price band or anomaly flag, nor
+does it fill fields that were empty when the product was first loaded.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tradelens import defaults as D
 from tradelens.functions.numbers import round_half_away
 from tradelens.operators.clean import blank_anomaly, price_anomaly, price_bucket
-from tradelens.operators.enrich import json_number, json_string, json_value
+from tradelens.operators.enrich import json_items, json_number, json_string, json_value, related_keywords
 
 FALLBACK_RATES = {"USD": D.FALLBACK_USD_RATE, "EUR": D.FALLBACK_EUR_RATE}
 
@@ -40,6 +41,45 @@ def rates_as_of(times: DataFrame, responses: DataFrame, fallbacks: dict[str, flo
     return latest.where("__asked").drop("__asked")
 
 
+def with_rates(products: DataFrame, responses: DataFrame) -> DataFrame:
+    """``products`` with ``__rates``, the rates known when each was last loaded."""
+    rates = rates_as_of(products.select("ingested_at"), responses)
+    return products.join(rates.select("ingested_at", F.struct(*FALLBACK_RATES).alias("__rates")), "ingested_at", "left")
+
+
+def latest_country(responses: DataFrame) -> dict[str, str]:
+    """Region and subregion of the latest country response that has each, with the fixed fallbacks."""
+    first = F.get(json_items(json_value(F.col("body"))), F.lit(0))
+    found = responses.where(F.col("service") == "geo").withColumn("__first", first).select(
+        "fetched_at", "response_id", *[F.nullif(json_string(F.col("__first"), f"$.{key}"), F.lit("")).alias(key)
+                                       for key in ("region", "subregion")])
+    order = F.struct("fetched_at", "response_id")
+    latest = found.agg(*[F.max_by(key, F.when(F.col(key).isNotNull(), order)).alias(key) for key in ("region", "subregion")]).first()
+    return {"country_region": latest["region"] or D.FALLBACK_COUNTRY_REGION,
+            "country_subregion": latest["subregion"] or D.FALLBACK_COUNTRY_SUBREGION}
+
+
+def backfilled_products(products: DataFrame, lookups: DataFrame, responses: DataFrame) -> DataFrame:
+    """Products with their empty enrichment fields filled from the responses stored by now; all else stays.
+
+    The fields are related keywords, USD and EUR price, and the country's region and subregion. Each is
+    filled alone. Filling again from the same responses changes nothing.
+    """
+    price = F.nanvl("price", F.lit(None).cast("double"))
+    new = {"related_keywords": F.col("__found.related_keywords"),
+           "price_usd": round_half_away(price * F.col("__rates.USD"), 2),
+           "price_eur": round_half_away(price * F.col("__rates.EUR"), 2),
+           **{column: F.lit(value) for column, value in latest_country(responses).items()}}
+    keywords = related_keywords(products.select("id", "title"), lookups).select("id", F.struct("related_keywords").alias("__found"))
+    joined = with_rates(products, responses).join(keywords, "id", "left")
+
+    def filled(column: str) -> Column:
+        empty = F.col(column).isNull() if column.startswith("price") else F.coalesce(F.col(column) == "", F.lit(True))
+        return F.when(empty, new[column]).otherwise(F.col(column))
+
+    return joined.select(*[filled(c).alias(c) if c in new else F.col(c) for c in products.columns])
+
+
 def repaired_products(products: DataFrame, responses: DataFrame) -> DataFrame:
     """Products with anomaly flag, band, USD and EUR price derived anew from their price.
 
@@ -60,7 +100,4 @@ def repaired_products(products: DataFrame, responses: DataFrame) -> DataFrame:
         "price_eur": converted("EUR"),
         "schema_version": F.lit(D.SCHEMA_VERSION),
     }
-    rates = rates_as_of(products.select("ingested_at"), responses)
-    rates = rates.select("ingested_at", F.struct(*FALLBACK_RATES).alias("__rates"))
-    joined = products.join(rates, "ingested_at", "left")
-    return joined.select(*[new.get(c, F.col(c)).alias(c) for c in products.columns])
+    return with_rates(products, responses).select(*[new.get(c, F.col(c)).alias(c) for c in products.columns])

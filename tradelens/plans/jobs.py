@@ -311,7 +311,7 @@ ORDER BY avg_price_inr DESC, region
 
 
 def warehouse_sql(spark, tables_dir, sql=EXAMPLE_SQL, load_date=LOAD_DATE, load_time=LOAD_TIME):
-    clean = clean_batch(spark, tables_dir)
+    clean = stored_clean_batch(spark, tables_dir)  # the caller's query may use several views
     products = W.upsert_products(read_table(spark, tables_dir, "product_fact"), W.build_product_fact(clean, load_time))
     suppliers = W.upsert_suppliers(read_table(spark, tables_dir, "supplier_dim"), W.supplier_dimension(clean, load_date))
     return views.warehouse_sql(sql, products, suppliers, read_table(spark, tables_dir, "load_runs"))
@@ -355,6 +355,30 @@ def match_split_offers(spark, tables_dir):
     return offers.match_split_offers(_raw(spark, tables_dir))
 
 
+def suspect_prices(spark, tables_dir):
+    """Listing prices far from what the same product page usually asks."""
+    return offers.suspect_prices(_raw(spark, tables_dir))
+
+
+def compare_offers(spark, tables_dir):
+    """Each listing beside the cheapest offer of the same product by another supplier."""
+    return offers.compare_offers(stored_clean_batch(spark, tables_dir))
+
+
+def fill_missing_categories(spark, tables_dir):
+    """A category for listings without one, and for every tenth as a check, from the words of their titles."""
+    from tradelens.operators.categories import suggest_categories
+
+    return suggest_categories(stored_clean_batch(spark, tables_dir))
+
+
+def backfill_enrichment(spark, tables_dir, warehouse_root=None):
+    """Fills keywords, converted prices and country of stored products that were loaded without them."""
+    return loading.backfill_products(open_warehouse(spark, tables_dir, warehouse_root),
+                                     read_table(spark, tables_dir, "keyword_lookups"),
+                                     read_table(spark, tables_dir, "service_responses"))
+
+
 def product_price_history(spark, tables_dir):
     """Per product and each landed batch that carried it: offered, previous and resulting price."""
     raw, responses, lookups = _inputs(spark, tables_dir)
@@ -436,6 +460,13 @@ def ingest_search_pages(spark, tables_dir, crawl_root=None):
     return crawl_pass(*_pages(spark, tables_dir), crawl_root or fresh_dir(spark, "crawl"))
 
 
+def monitor_selectors(spark, tables_dir):
+    """How well the card and field selectors fit the stored pages, day by day."""
+    from tradelens.operators import pages as PG
+
+    return PG.monitor_selectors(read_table(spark, tables_dir, "search_pages"))
+
+
 def crawl_daily_passes(spark, tables_dir, crawl_root=None):
     """Daily crawl passes over all stored pages, from the stored checkpoint on; the listings found."""
     from tradelens.plans.crawl import crawl_daily

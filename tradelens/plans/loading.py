@@ -18,7 +18,7 @@ from tradelens.functions.ids import hash_id
 from tradelens.functions.numbers import exact_mean, percent, round_half_away
 from tradelens.functions.times import utc_instant
 from tradelens.operators.clean import enrich_then_clean
-from tradelens.operators.repair import repaired_products
+from tradelens.operators.repair import backfilled_products, repaired_products
 from tradelens.operators.warehouse import (
     PRODUCT_COLUMNS,
     SUPPLIER_COLUMNS,
@@ -203,6 +203,12 @@ def repair_products(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     return warehouse.products()
 
 
+def backfill_products(warehouse: Warehouse, lookups: DataFrame, responses: DataFrame) -> DataFrame:
+    """Commits the product table with empty enrichment fields filled, and returns it."""
+    warehouse.write_tables(products=backfilled_products(warehouse.products(), lookups, responses))
+    return warehouse.products()
+
+
 def load_crawl(warehouse: Warehouse, pages: DataFrame, lookups: DataFrame, run_id: str, load_date, load_time) -> DataFrame:
     """Crawls the stored pages that the warehouse's checkpoint lacks and loads the listings found.
 
