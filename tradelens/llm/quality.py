@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.llm.quality_rules import labelled_sample
 from tradelens.llm.texts import text_bytes, utf8_blocks
 
 BINS = 64
@@ -136,9 +137,7 @@ def train(
     label_col: str = "quality",
 ) -> Forest:
     """A forest from up to ``max_rows`` labelled documents, the first by ``order`` of the label rows."""
-    chosen = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
-    chosen = chosen.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"), order.alias("position"))
-    chosen = chosen.orderBy("position", "id", "label").limit(max_rows).dropDuplicates(["id"])
+    chosen = F.broadcast(labelled_sample(labels, id_col, label_col, order, max_rows))  # never the texts
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
