@@ -36,7 +36,8 @@ def no_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     """Documents without a passage of the benchmark."""
     keyed = _keyed(docs)
     found = decontaminate.contamination(keyed, read_table(spark, tables_dir, "benchmark"), id_col=KEY)
-    leaks = found.where("contaminated").select(F.col("doc_id").alias(KEY))
+    # Written first, so that Spark knows how few they are and leaves the texts where they are.
+    leaks = staged(found.where("contaminated").select(F.col("doc_id").alias(KEY)), "benchmark-leaks")
     return keyed.join(leaks, KEY, "left_anti").select(docs.columns)
 
 
