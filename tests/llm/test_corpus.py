@@ -210,6 +210,14 @@ def test_license_phrases_and_notices(spark):
     assert [row[1:3] for row in got[2:]] == [(0, 0), (3, 0), (0, 0)]
 
 
+def test_repeated_words_do_not_make_a_notice(spark):
+    start = "this work is licensed under "
+    texts = [start * 2, start * 40, start + "a creative commons attribution", f"{start}a creative commons attribution " * 3]
+    found = license_scan.scan_licenses(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts * 2)], DOCS))
+    labels = {row.doc_id: (row.labels, round(row.score, 2)) for row in found.collect()}
+    assert labels == {i: [("", 0.33), ("", 0.33), ("cc-notice", 1.0), ("cc-notice", 1.0)][i % 4] for i in range(8)}
+
+
 def test_language_families_and_pairs(spark):
     words = {"en": "the and that with have", "de": "der und nicht mit haben", "fr": "le et que avec avoir", "es": "el y los con haber"}
     pick = random.Random(2)

@@ -3,7 +3,8 @@
 Rolling hashes of all word k-grams are joined to the positions of the same k-grams in license
 templates. Matches of one template at a fixed distance between text and template position lie on one
 diagonal. A phrase stands where all its k-grams vote for one diagonal; for a longer notice, votes on
-neighbouring diagonals count together, so words may be added or left out.
+neighbouring diagonals count together, so words may be added or left out. Each k-gram of the notice votes
+once there: words that a text repeats are no proof of those that it lacks.
 """
 
 from collections.abc import Iterator
@@ -122,9 +123,12 @@ def scan_licenses(
     templates = template_grams(docs.sparkSession, phrases, notices)
     votes = word_grams(docs, id_col, text_col).join(F.broadcast(templates), "gram", "left")  # a row per template word
     votes = votes.where("place < 0 OR template IS NOT NULL").withColumn("diagonal", F.col("place") - F.col("at"))
-    lines = votes.groupBy(*key, "template", "label", "exact", "grams", "diagonal").agg(F.count("*").alias("votes"))
+    lines = votes.groupBy(*key, "template", "label", "exact", "grams", "diagonal").agg(
+        F.count("*").alias("votes"), F.collect_set("at").alias("found")
+    )
     near = Window.partitionBy(*key, "template").orderBy("diagonal").rangeBetween(-slack, slack)
-    lines = lines.withColumn("share", F.least(F.lit(1.0), F.sum("votes").over(near) / F.col("grams")))
+    different = F.size(F.array_distinct(F.flatten(F.collect_list("found").over(near))))
+    lines = lines.withColumn("share", different / F.col("grams"))
     place = F.when(F.col("exact") & (F.col("votes") == F.col("grams")), F.col("diagonal"))
     noticed = ~F.col("exact") & (F.col("share") >= least_share)
     found = lines.withColumns({"start": place, "noticed": noticed}).groupBy(*key).agg(
