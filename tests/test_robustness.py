@@ -10,7 +10,7 @@ from tradelens.plans import jobs
 from tradelens.plans.store import Warehouse
 from tradelens.plans.views import top_suppliers
 from tradelens.sources.tables import read_table
-from tradelens.streaming.listings import run_warehouse_merge
+from tradelens.streaming.listings import land_batch, run_warehouse_merge
 
 
 def test_mean_with_a_value_beyond_decimals(spark):
@@ -53,7 +53,7 @@ def test_all_suppliers_are_ranked_without_a_limit(spark):
 
 def test_batch_in_several_files_is_merged_whole(spark, small, tmp_path):
     landing = str(tmp_path / "landed")
-    read_table(spark, small, "listings_raw").repartition(3).write.parquet(landing)
+    land_batch(read_table(spark, small, "listings_raw").repartition(3), landing, "all")
     warehouse = jobs.open_warehouse(spark, small, str(tmp_path / "warehouse"))
     merged = run_warehouse_merge(
         spark, landing, warehouse, read_table(spark, small, "service_responses"),
