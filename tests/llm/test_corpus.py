@@ -236,13 +236,15 @@ def test_unlabelled_documents_stay_in_the_pipeline(spark):
     assert rows_of(kept, "doc_id") == [(0,), (4,), (5,)]
 
 
-def test_contamination_matches_brute_force(spark):
+@pytest.mark.parametrize("block_chars", [8_000_000, 20])
+def test_contamination_matches_brute_force(spark, block_chars):
     pick = random.Random(4)
     words = lambda n: " ".join(pick.choice("ab c d é 1".split()) for _ in range(n))
     items = [(i, words(n)) for i, n in enumerate([3, 4, 5, 9, 12])] + [(7, None), (8, "…")]
     docs = [(i, words(pick.randrange(60)), "x") for i in range(40)] + [(50, None, "x"), (51, "", "x")]
     found = decontaminate.contamination(
-        spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string"), window=4
+        spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string"), window=4,
+        block_chars=block_chars,
     )
     expected = []
     for doc, text, _ in docs:
