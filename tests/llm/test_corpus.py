@@ -117,6 +117,18 @@ def test_secret_spans(spark):
     assert rows_of(secret_scan.redact(scanned), "doc_id", "text")[0][1] == "é [secret]' [secret] [secret]"
 
 
+def test_models_judge_keys_without_digits_and_leave_names(spark):
+    pick = random.Random(7)
+    words = "the state of art methods international business usr local share application get element by name meeting notes".split()
+    docs = [(i, " ".join(pick.choice(words) for _ in range(400)), "x") for i in range(40)] + [(90, None, "x"), (91, "one", "x"), (92, "", "x")]
+    model = secret_scan.train(secret_scan.identifier_samples(spark.createDataFrame(docs, DOCS), "text", F.col("doc_id"), 50))
+    made_up = ["".join(pick.choice("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ") for _ in range(n)) for n in (16, 20, 40)]
+    names = ["/usr/local/share/applications", "-" * 40, "_" * 16, "INTERNATIONAL_BUSINESS", "getElementsByName", "state-of-the-art-methods"]
+    table = spark.createDataFrame([(i, f"see {run} here", "x") for i, run in enumerate(made_up + names)], DOCS)
+    found = [spans for _, spans in rows_of(secret_scan.report(secret_scan.scan(table, model)), "doc_id", "spans")]
+    assert found == [f"random:4:{4 + len(key)}" for key in made_up] + [""] * len(names)
+
+
 def test_neighbours_match_brute_force(spark):
     random_ = np.random.default_rng(3)
     table = random_.normal(size=(400, 24)).astype(np.float32)

@@ -17,8 +17,8 @@ PATTERNS = {
     "access": (r"(AKIA[A-Z0-9]+)", 20),
     "hex": (r"([0-9a-f]+)", 24),
 }
-#: Runs of key characters with a digit, of 20 or more.
-CANDIDATE = r"((?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+)"
+#: Runs of key characters that the models judge; the least length goes in.
+CANDIDATE = r"((?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{%d,}+)"
 RANDOM = "random"
 
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_-"
@@ -26,20 +26,30 @@ STATES = len(ALPHABET) + 1
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
-def identifier_samples(docs: DataFrame, text_col: str, order: Column, max_docs: int) -> DataFrame:
-    """``(text, random)``: identifiers made of neighbouring words of up to ``max_docs`` texts, and as many digests."""
+def identifier_samples(docs: DataFrame, text_col: str, order: Column, max_docs: int, max_pairs: int = 50) -> DataFrame:
+    """``(text, random)``: names, paths and rules made of neighbouring words of up to ``max_docs`` texts, and digests.
+
+    Up to ``max_pairs`` pairs of words come from each text, spread evenly over all of it.
+    """
     text = F.col(text_col).cast("string")
-    words = F.regexp_extract_all(text, F.lit(r"[A-Za-z]{3,}"), F.lit(0))
-    chosen = docs.where(text.isNotNull()).select(F.slice(words, 1, 50).alias("words"), order.alias("at"))
-    chosen = chosen.orderBy("at", F.xxhash64("words")).limit(max_docs)
-    pairs = chosen.select(F.posexplode("words").alias("i", "word"), "words").where("i + 1 < size(words)")
-    after = F.expr("words[i + 1]")
-    number = F.pmod(F.xxhash64("word"), F.lit(1000)).cast("string")
-    names = F.array(F.concat_ws("_", "word", after, number), F.concat("word", F.initcap(after), number), F.concat_ws("-", number, "word", after))
-    ordinary = pairs.select(F.explode(names).alias("text"), F.lit(False).alias("random"))
-    digest = F.sha2(F.concat_ws(" ", "word", after), 256)
-    digests = F.array(digest, F.upper(F.substring(digest, 1, 40)), F.regexp_replace(F.base64(F.unhex(digest)), "=", ""))
-    return ordinary.union(pairs.select(F.explode(digests), F.lit(True)))
+    table = docs.where(text.isNotNull()).select(F.regexp_extract_all(text, F.lit(r"[A-Za-z]{3,}"), F.lit(0)).alias("words"), order.alias("at"))
+    count = F.size("words") - 1
+    places = F.sequence(F.lit(0), count - 1, F.ceil(count / max_pairs).cast("int"))
+    pair = lambda at: F.struct(F.get("words", at).alias("word"), F.get("words", at + 1).alias("after"))
+    chosen = table.where(count > 0).select(F.transform(places, pair).alias("pairs"), "at")
+    pairs = chosen.orderBy("at", F.xxhash64("pairs")).limit(max_docs).select(F.inline("pairs"))
+    word, after, number = F.col("word"), F.col("after"), F.pmod(F.xxhash64("word"), F.lit(1000)).cast("string")
+    digest = F.sha2(F.concat_ws(" ", word, after), 256)
+    samples = {
+        False: [
+            F.concat_ws("_", word, after, number), F.concat(word, F.initcap(after), number), F.concat_ws("-", number, word, after),
+            F.concat(word, after), F.upper(F.concat_ws("_", word, after)), F.concat_ws("/", F.lit(""), word, after),
+            F.lit("----"), F.lit("____"),
+        ],
+        True: [digest, F.upper(F.substring(digest, 1, 40)), F.regexp_replace(F.base64(F.unhex(digest)), "=", "")],
+    }
+    rows = [F.struct(sample.alias("text"), F.lit(random).alias("random")) for random in samples for sample in samples[random]]
+    return pairs.select(F.inline(F.array(*rows)))
 
 
 def _state(text: Column, at: Column) -> Column:
@@ -100,7 +110,7 @@ def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
 
-def secret_spans(text: Column, model: Column) -> dict[str, Column]:
+def secret_spans(text: Column, model: Column, least_random: int) -> dict[str, Column]:
     """Sorted spans of every kind in ``text``; those of ``random`` strings touch no other span."""
     found = {}
     for rank, (kind, (pattern, least)) in enumerate(PATTERNS.items()):
@@ -108,19 +118,20 @@ def secret_spans(text: Column, model: Column) -> dict[str, Column]:
             pattern = pattern.replace("+)", f"{{{least},}}+)")  # a shorter run holds no long one
         long_enough = lambda own, p=pattern, n=least: F.length(F.regexp_extract(own, p, 1)) >= n
         found[kind] = _matches(text, kind, rank, pattern, long_enough)
-    found[RANDOM] = _matches(text, RANDOM, len(PATTERNS), CANDIDATE, lambda own: log_ratio(own, model) > 0)
+    found[RANDOM] = _matches(text, RANDOM, len(PATTERNS), CANDIDATE % least_random, lambda own: log_ratio(own, model) > 0)
     return found
 
 
-def scan(docs: DataFrame, model: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def scan(docs: DataFrame, model: Column, text_col: str = "text", least_random: int = 16) -> DataFrame:
     """``docs`` with the secrets found in each whole text.
 
     Adds ``secret_spans`` (all spans in order of start, then kind; code points, end exclusive) and
-    ``known_spans`` (those of the fixed patterns). A null text has no spans; columns of these names are
+    ``known_spans`` (those of the fixed patterns). The models judge runs of ``least_random`` key characters
+    or more: shorter ones say too little. A null text has no spans; columns of these names are
     replaced.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    kinds = secret_spans(text, model)
+    kinds = secret_spans(text, model, least_random)
     table = docs.withColumns({f"_{kind}": spans for kind, spans in kinds.items()})
     table = table.withColumn("known_spans", F.array_sort(F.concat(*(f"_{kind}" for kind in PATTERNS))))
     apart = lambda s: ~F.exists("known_spans", lambda k: (k.start < s.end) & (s.start < k.end))
