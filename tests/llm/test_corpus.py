@@ -2,8 +2,10 @@
 
 import random
 import re
+from urllib.parse import unquote
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from tradelens.llm import (
     decontaminate, html_extract, language_id, license_scan, nearest, piece_tokens, quality, secret_scan, simhash, url_filters,
 )
 from tradelens.functions.components import connected_components
+from tradelens.llm.texts import staged
 
 DOCS = "doc_id long, text string, score string"
 
@@ -21,6 +24,13 @@ def rows_of(table, *columns):
     return sorted(tuple(row[c] for c in columns) for row in table.collect())
 
 
+def test_tasks_hold_few_large_rows_at_once(spark):
+    table = staged(spark.range(10).coalesce(1), "few-rows", group_rows=3)
+    groups = [pq.ParquetFile(path.removeprefix("file:")).metadata for path in map(unquote, map(str, table.inputFiles()))]
+    sizes = [group.row_group(i).num_rows for group in groups for i in range(group.num_row_groups)]
+    assert sum(sizes) == 10 and max(sizes) <= 3
+
+
 def test_url_rules_nest_by_host_and_path(spark):
     rules = {"net/": "block", "a.net/en/": "allow", "a.net/en/x": "block", "b.com/": "allow"}
     urls = [

@@ -31,6 +31,8 @@ HITS = pa.schema(
 HITS_SCHEMA = (
     "segment long, row int, item_ids array<long>, near_item_ids array<long>, runs array<struct<start:int,end:int>>"
 )
+#: Segments that a task holds at once while the index is written or read, whatever the size of its input.
+SEGMENTS_HELD = 2
 
 
 class _Numbers(dict):
@@ -215,7 +217,7 @@ def contamination(
     Null and blank texts have no words; null item ids count as hits but are not named; repeated rows
     each get a row; a text of any length lies in one segment; other columns are ignored.
     """
-    index = staged(build_index(docs, window + slop + 1, id_col, text_col), "postings")
+    index = staged(build_index(docs, window + slop + 1, id_col, text_col), "postings", group_rows=SEGMENTS_HELD)
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).cast("string").alias("text"))
     items = items.where("text IS NOT NULL").distinct()
     blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars

@@ -59,11 +59,13 @@ def text_bytes(octets: np.ndarray, offsets: np.ndarray) -> Iterator[bytes]:
         yield octets[start:end].tobytes()
 
 
-def staged(table: DataFrame, purpose: str) -> DataFrame:
+def staged(table: DataFrame, purpose: str, group_rows: int | None = None) -> DataFrame:
     """``table`` written once below the shared folder and read back, so later steps reuse it.
 
     The copy outlives lost executors. It stays after the run, since the returned rows are read lazily.
+    Tasks hold a Parquet row group at a time; ``group_rows`` limits its rows, for tables whose rows take megabytes.
     """
     path = fresh_dir(table.sparkSession, purpose)
-    table.write.parquet(path)
+    options = {"parquet.block.row.count.limit": group_rows} if group_rows else {}
+    table.write.options(**options).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
