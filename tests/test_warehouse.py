@@ -182,3 +182,21 @@ def test_supplier_churn_marks_new_returning_and_last_batches(spark):
               for r in loading.supplier_churn(spark.createDataFrame(rows, RAW_LISTING), stored).collect()}
     # Bolt is already stored, so only Acme is new in b1; Acme returns in b2; b3 names nobody.
     assert report == {"b1": (2, 1, 1, 1), "b2": (2, 1, 1, 2), "b3": (0, 0, 0, 0)}
+
+
+def test_many_batches_share_few_loads(spark):
+    def loads(batches):
+        order = spark.range(batches).selectExpr("CAST(id AS STRING) AS batch_id", "TIMESTAMP_SECONDS(id) AS landed_at")
+        return loading.landing_groups(order).select("load_group").distinct().count()
+
+    assert [loads(n) for n in (1, 50, 60, 1000)] == [1, 1, 2, 2]
+
+
+def test_fold_does_not_sort_whole_rows(spark, capsys):
+    rows = spark.createDataFrame([("a", 2, "new", 3.0), ("a", 0, "old", 1.0), ("a", 3, "last", None)],
+                                 "id string, __ord int, title string, price double")
+    folded = loading.fold_ordered(rows, "id", ["id", "title", "price"], latest_non_null=("price",))
+    assert folded.collect() == [("a", "old", 3.0)]
+    folded.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
