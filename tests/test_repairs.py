@@ -5,10 +5,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tradelens.operators import repair
 from tradelens.operators.repair import backfilled_products, repaired_products
 from tradelens.plans import jobs, loading
 from tradelens.plans.store import Warehouse
-from tradelens.schemas import CLEAN_LISTING, PRODUCT_FACT, SERVICE_RESPONSE, SUPPLIER_DIM
+from tradelens.schemas import CLEAN_LISTING, PRODUCT_FACT, RAW_LISTING, SERVICE_RESPONSE, SUPPLIER_DIM
 
 
 def at(day):
@@ -133,3 +134,29 @@ def test_compacting_keeps_the_latest_whole_copy(spark, tmp_path, monkeypatch):
     assert sorted(map(str, loading.compact_lake(warehouse, order).collect())) == sorted(map(str, kept.collect()))
     warehouse.append_lake(first, "r4")
     assert warehouse.lake().count() == 6
+
+
+def test_load_times_of_one_hour_share_one_row_of_rates(spark):
+    body = '{{"result": "success", "rates": {{"USD": {0}, "EUR": {0}}}}}'
+    answers = [("2026-03-01 09:00:00", 1, 0.5), ("2026-03-01 10:30:00", 2, 0.25), ("2026-03-01 10:30:00", 3, 0.125)]
+    responses = spark.createDataFrame([(at, i, "fx", body.format(rate)) for at, i, rate in answers],
+                                      "fetched_at string, response_id long, service string, body string")
+    responses = responses.withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
+    start = F.lit("2026-03-01 10:00:00").cast("timestamp_ntz")
+    products = spark.range(3600).select((start + F.make_dt_interval(secs=F.col("id"))).alias("ingested_at"), "id")
+    hours = products.select(repair._hour("ingested_at").alias("__hour"))
+    assert repair.hourly_rates(hours, responses).count() == 1
+    rates = {row["id"]: row["__rates"]["USD"] for row in repair.with_rates(products, responses).collect()}
+    assert rates == {second: 0.5 if second < 1800 else 0.125 for second in range(3600)}
+
+
+def test_clean_rows_stay_in_place_to_meet_their_batch(spark):
+    clean = rows(spark, CLEAN_LISTING, {"seq": 1, "batch_id": "b", "id": "i", "title": "t"})
+    order = loading.batch_order(rows(spark, RAW_LISTING, {"seq": 1, "batch_id": "b", "landed_at": at(1)}))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if both tables were large
+    try:
+        plan = loading.batch_facts(clean, order)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tradelens import defaults as D
 from tradelens.functions.numbers import round_half_away
+from tradelens.functions.times import utc_instant
 from tradelens.operators.clean import blank_anomaly, price_anomaly, price_bucket
 from tradelens.operators.enrich import json_items, json_number, json_string, json_value, related_keywords
 
@@ -22,29 +23,43 @@ def rate_history(responses: DataFrame, currencies) -> DataFrame:
         "fetched_at", "response_id", *[json_number(F.col("__json"), f"$.rates.{c}").alias(c) for c in currencies])
 
 
-def rates_as_of(times: DataFrame, responses: DataFrame, fallbacks: dict[str, float] = FALLBACK_RATES) -> DataFrame:
-    """For each distinct time of the one-column ``times``, the latest rate of each currency known by then.
+def _micros(time: str) -> Column:
+    return F.unix_micros(utc_instant(F.col(time)))
 
-    A response without a currency leaves that currency's last rate in force; before the first
-    rate the fallback holds. Load times and responses number about one per batch, so one task
-    may merge them.
+
+def _hour(time: str) -> Column:
+    return F.floor(_micros(time) / F.lit(3_600_000_000))
+
+
+def hourly_rates(hours: DataFrame, responses: DataFrame, fallbacks: dict[str, float] = FALLBACK_RATES) -> DataFrame:
+    """For each distinct ``__hour`` of ``hours``: ``__rates``, the rates in force from its start on, oldest first.
+
+    The first has the rates known before that hour; one more follows for every response fetched in it, as ``since``
+    (microseconds) and a rate per currency. A response without a currency leaves that currency's last rate in
+    force; before the first rate the fallback holds. Hours are few however many products were loaded in them, so one
+    task may merge them with the responses.
     """
-    time = times.columns[0]
-    known = rate_history(responses, fallbacks).select(F.col("fetched_at").alias(time), "response_id", *fallbacks)
-    asked = times.distinct().withColumn("__asked", F.lit(True))
-    merged = known.unionByName(asked, allowMissingColumns=True)
-    # Responses fetched at the very time that is asked for count, so they come first.
-    until = Window.orderBy(time, F.col("response_id").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
-    latest = merged.select(time, "__asked", *[
+    known = rate_history(responses, fallbacks).select(
+        _hour("fetched_at").alias("__hour"), _micros("fetched_at").alias("since"), "response_id", *fallbacks)
+    merged = known.unionByName(hours.distinct().withColumn("__asked", F.lit(True)), allowMissingColumns=True)
+    # The start of an hour comes before the responses fetched in it.
+    order = Window.orderBy("__hour", F.col("since").asc_nulls_first(), F.col("response_id").asc_nulls_first())
+    until = order.rowsBetween(Window.unboundedPreceding, 0)
+    latest = merged.select("__hour", "__asked", F.struct("since", "response_id", *[
         F.coalesce(F.last(code, ignorenulls=True).over(until), F.lit(fallback)).alias(code)
-        for code, fallback in fallbacks.items()])
-    return latest.where("__asked").drop("__asked")
+        for code, fallback in fallbacks.items()]).alias("__rate"))
+    return latest.groupBy("__hour").agg(
+        F.array_sort(F.collect_list("__rate")).alias("__rates"), F.bool_or("__asked").alias("__asked")
+    ).where("__asked").select("__hour", "__rates")
 
 
 def with_rates(products: DataFrame, responses: DataFrame) -> DataFrame:
     """``products`` with ``__rates``, the rates known when each was last loaded."""
-    rates = rates_as_of(products.select("ingested_at"), responses)
-    return products.join(rates.select("ingested_at", F.struct(*FALLBACK_RATES).alias("__rates")), "ingested_at", "left")
+    rates = hourly_rates(products.select(_hour("ingested_at").alias("__hour")), responses)
+    # Responses fetched at the very time of the load count. An hour's start has no time of its own.
+    known = F.filter("__rates", lambda rate: rate["since"].isNull() | (rate["since"] <= _micros("ingested_at")))
+    joined = products.withColumn("__hour", _hour("ingested_at")).join(F.broadcast(rates), "__hour", "left")
+    return joined.withColumn("__rates", F.element_at(known, -1)).drop("__hour")
 
 
 def latest_country(responses: DataFrame) -> dict[str, str]:
