@@ -293,3 +293,19 @@ def test_quality_forest_learns_a_split(spark):
     scores = {row.doc_id: row.score for row in quality.score(table.union(odd), forest).collect()}
     assert all((scores[i] > 0.5) == bool(i % 2) for i in range(200, 300))
     assert scores[900] == scores[901] and 0 <= scores[900] <= 1
+
+
+def test_search_sends_few_index_segments_at_a_time(spark, monkeypatch):
+    key, rows = "spark.sql.execution.arrow.maxRecordsPerBatch", {}
+    before = spark.conf.get(key)
+
+    def watched(table, purpose, **options):
+        rows[purpose] = spark.conf.get(key)
+        return staged(table, purpose, **options)
+
+    monkeypatch.setattr(decontaminate, "staged", watched)
+    docs = spark.createDataFrame([(1, "one two three")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "two three")], "item_id long, text string")
+    assert decontaminate.contamination(docs, items).first()["n_hit"] == 2
+    assert rows["benchmark-hits"] == str(decontaminate.SEGMENTS_HELD)
+    assert rows["postings"] == spark.conf.get(key) == before

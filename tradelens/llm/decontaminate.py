@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tradelens.llm.texts import alnum_words, staged, text_bytes, utf8_blocks
+from tradelens.session import setting
 
 INDEX_SCHEMA = (
     "segment long, doc_ids array<long>, starts array<int>, lengths array<int>, "
@@ -224,7 +225,9 @@ def contamination(
     hits = []
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()  # about block_chars
-        hits.append(staged(search_index(index, item_windows(index, chosen, window), window + slop), "benchmark-hits"))
+        found = search_index(index, item_windows(index, chosen, window), window + slop)
+        with setting(index.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", SEGMENTS_HELD):
+            hits.append(staged(found, "benchmark-hits"))
 
     together = lambda name: F.flatten(F.collect_list(name)).alias(name)
     found = reduce(DataFrame.union, hits).groupBy("segment", "row").agg(*map(together, ["item_ids", "near_item_ids", "runs"]))
