@@ -5,6 +5,7 @@ import re
 from urllib.parse import unquote
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import xxhash
@@ -15,7 +16,7 @@ from tradelens.llm import (
     decontaminate, html_extract, language_id, license_scan, nearest, piece_tokens, quality, secret_scan, simhash, url_filters,
 )
 from tradelens.functions.components import connected_components
-from tradelens.llm.texts import staged
+from tradelens.llm.texts import smaller_batches, staged
 
 DOCS = "doc_id long, text string, score string"
 
@@ -309,3 +310,8 @@ def test_search_sends_few_index_segments_at_a_time(spark, monkeypatch):
     assert decontaminate.contamination(docs, items).first()["n_hit"] == 2
     assert rows["benchmark-hits"] == str(decontaminate.SEGMENTS_HELD)
     assert rows["postings"] == spark.conf.get(key) == before
+
+
+def test_batches_are_cut_into_smaller_ones():
+    whole = pa.record_batch([pa.array(range(7))], ["n"])
+    assert [part.column("n").to_pylist() for part in smaller_batches([whole], 3)] == [[0, 1, 2], [3, 4, 5], [6]]

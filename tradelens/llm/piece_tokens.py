@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from tradelens.llm.texts import staged
+from tradelens.llm.texts import smaller_batches, staged
 
 SPACE = "▁"
 #: Pieces never join text across the starts of these: a run of spaces with its word, or a line break.
@@ -35,6 +35,8 @@ LONG_WORD = 200
 #: Further encoded words that a task remembers.
 REMEMBERED_WORDS = 100_000
 MOST_PIECES = 1_000_000
+#: Texts whose ids a task holds at once.
+TEXTS_HELD = 500
 #: Cost of a character without a piece.
 UNKNOWN = 1e12
 
@@ -244,7 +246,7 @@ def encode(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = WordIds(*sent.value)
-        for batch in batches:
+        for batch in smaller_batches(batches, TEXTS_HELD):
             found = [b"".join(map(ids.__getitem__, text_words(text.as_py()))) for text in batch.column("text")]
             offsets = np.cumsum([0, *map(len, found)]) // 4
             values = np.frombuffer(b"".join(found), np.int32)

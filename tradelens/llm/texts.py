@@ -59,6 +59,13 @@ def text_bytes(octets: np.ndarray, offsets: np.ndarray) -> Iterator[bytes]:
         yield octets[start:end].tobytes()
 
 
+def smaller_batches(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, for results that take more room than their texts."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def staged(table: DataFrame, purpose: str, group_rows: int | None = None) -> DataFrame:
     """``table`` written once below the shared folder and read back, so later steps reuse it.
 
