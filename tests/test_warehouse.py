@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tradelens.operators import warehouse as W
 from tradelens.plans import jobs, loading
-from tradelens.schemas import PRODUCT_FACT, SUPPLIER_DIM
+from tradelens.schemas import CLEAN_LISTING, PRODUCT_FACT, SUPPLIER_DIM
 
 
 def supplier(spark, sid, city, rating, last_seen):
@@ -200,3 +200,33 @@ def test_fold_does_not_sort_whole_rows(spark, capsys):
     folded.explain()
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_many_batches_are_counted_and_reduced_without_sorting_rows(spark, capsys):
+    base = spark.createDataFrame([("a",), ("b",)], "id string")
+    facts = spark.createDataFrame([("a", 1), ("c", 1), ("c", 2), ("d", 2), ("e", 2)], "id string, __ord int")
+    order = spark.createDataFrame([("y", dt.datetime(2026, 1, 1), 1), ("x", dt.datetime(2026, 1, 2), 2)],
+                                  "batch_id string, landed_at timestamp_ntz, __ord int")
+    totals = loading.products_after_each(base, facts, order)
+    assert {r["batch_id"]: r["records_out"] for r in totals.collect()} == {"y": 3, "x": 5}
+    totals.explain()
+    assert "SortAggregate" not in capsys.readouterr().out
+    clean = spark.range(3).select(F.col("id").alias("seq"), F.lit("b").alias("batch_id"), *[
+        F.lit("s").cast(f.dataType).alias(f.name) for f in CLEAN_LISTING.fields if f.name == "supplier"], *[
+        F.lit(None).cast(f.dataType).alias(f.name) for f in CLEAN_LISTING.fields if f.name not in ("seq", "batch_id", "supplier")])
+    suppliers = W.supplier_dimension(clean, "2026-01-01", keys=["batch_id"])
+    assert suppliers.count() == 1
+    suppliers.explain()
+    assert "ShuffledHashJoin" in capsys.readouterr().out
+
+
+def test_lake_write_keeps_rows_of_few_and_of_many_categories(spark, tmp_path):
+    from tradelens.sources.lake import LAKE, append_lake
+
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in CLEAN_LISTING.fields if f.name not in ("seq", "category")]
+    for name, categories in (("few", 2), ("many", 50)):
+        rows = spark.range(200, numPartitions=1).select(
+            F.col("id").alias("seq"), F.concat(F.lit("c"), F.col("id") % categories).alias("category"), *columns)
+        append_lake(rows, str(tmp_path / name), "run")
+        stored = spark.read.schema(LAKE).parquet(str(tmp_path / name))
+        assert {(r["seq"], r["category"]) for r in stored.collect()} == {(i, f"c{i % categories}") for i in range(200)}
